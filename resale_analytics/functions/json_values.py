@@ -74,9 +74,7 @@ def is_true(x: Column) -> Column:
 def as_text(x: Column) -> Column:
     """Text form of a value: strings as they are, numbers and booleans as JSON text,
     objects and arrays as JSON, JSON null and missing values as null."""
-    return F.when(F.is_variant_null(x), F.lit(None).cast("string")).otherwise(
-        F.when(kind(x).startswith("OBJECT") | kind(x).startswith("ARRAY"), F.to_json(x))
-        .otherwise(F.try_variant_get(x, "$", "string")))
+    return F.try_variant_get(x, "$", "string")
 
 
 def text_or_default(x: Column, default: str = "") -> Column:

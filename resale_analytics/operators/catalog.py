@@ -64,7 +64,7 @@ NUMERIC_COLUMNS = ["price_amount", "service_fee_amount", "total_item_price_amoun
 def field_expr(item: Column, keys: tuple[str, ...], conversion: str) -> Column:
     p = J.path(*keys)
     if conversion == "text":
-        return J.as_text(J.get(item, p))
+        return J.get(item, p, "string")
     if conversion == "number":
         return to_double(J.get(item, p, "string"))
     if conversion == "whole":
@@ -84,10 +84,17 @@ def classify_catalog_pages(pages: DataFrame) -> DataFrame:
 
 
 def catalog_items(pages: DataFrame) -> DataFrame:
-    """One row per item of every usable page: provenance, ``pos`` and the item as VARIANT."""
-    doc = J.parse(F.col("payload"))
-    return (pages.filter((F.col("status") == 200) & J.json_object(F.col("payload"), doc))
-            .select(*PROVENANCE, F.posexplode(J.array_of(doc, "$.items")).alias("pos", "item")))
+    """One row per item of every usable page: provenance, ``pos`` and the item as VARIANT.
+
+    The payload is parsed once: unusable pages yield a null item array, so the generator
+    itself drops them.
+    """
+    usable = (F.col("status") == 200) & J.looks_like_object(F.col("payload"))
+    items = F.when(usable, J.array_of(J.parse(F.col("payload")), "$.items"))
+    # posexplode_outer plus a filter on pos: a plain posexplode makes Spark infer a filter
+    # on the array's size, which would parse every payload a second time.
+    exploded = pages.select(*PROVENANCE, F.posexplode_outer(items).alias("pos", "item"))
+    return exploded.filter(F.col("pos").isNotNull())
 
 
 def catalog_listings(pages: DataFrame, columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:

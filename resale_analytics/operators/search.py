@@ -43,10 +43,15 @@ def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Colum
     document order.  Output: page columns, ``pos`` and the fields.
     """
     keep = page_columns or ["run_id", "brand_id", "link", *PATH_COLUMNS, "page", "captured_at"]
-    usable = usable_search_pages(pages).withColumn("_digest", payload_digest(F.col("payload")))
-    items = (F.from_json(F.col("payload"), "struct<items:array<string>>")["items"] if raw
-             else J.array_of(F.col("doc"), "$.items"))
-    exploded = usable.select(*PAGE_COLUMNS, "_digest", F.posexplode(items).alias("pos", "item"))
+    ok = (F.col("status") == 200) & J.looks_like_object(F.col("payload"))
+    if raw:
+        ok = ok & J.parse(F.col("payload")).isNotNull()
+        items = F.when(ok, F.from_json(F.col("payload"), "struct<items:array<string>>")["items"])
+    else:
+        items = F.when(ok, J.array_of(J.parse(F.col("payload")), "$.items"))
+    digested = pages.withColumn("_digest", payload_digest(F.col("payload")))
+    exploded = (digested.select(*PAGE_COLUMNS, "_digest", F.posexplode_outer(items).alias("pos", "item"))
+                .filter(F.col("pos").isNotNull()))
     extracted = (exploded.select(*PAGE_COLUMNS, "_digest", F.col("pos").cast("int").alias("pos"),
                                  *[fn(F.col("item")).alias(f"_f_{name}") for name, fn in fields.items()])
                  if fields else exploded.withColumn("pos", F.col("pos").cast("int")))

@@ -33,7 +33,8 @@ def envelope(payload: Column, doc: Column) -> tuple[Column, Column]:
     has_results = J.get(doc, "$.results").isNotNull()
     has_hits = J.get(doc, "$.hits").isNotNull()
     results, hits = J.array_of(doc, "$.results"), J.array_of(doc, "$.hits")
-    batch = (F.when(is_obj & has_results, results).when(is_obj & has_hits, hits)
+    batch = (F.when(doc.isNull(), F.lit(None).cast("array<variant>"))
+             .when(is_obj & has_results, results).when(is_obj & has_hits, hits)
              .when(is_obj, F.array(doc)).otherwise(J.array_of(doc)))
 
     def total_or_length(key: str, arr: Column) -> Column:
@@ -60,11 +61,12 @@ def sheet_products(pages: DataFrame, fields: dict[str, Callable[[Column], Column
     """One row per product of every distinct usable sheet page: page columns, ``pos``,
     ``total`` and the requested fields of the product VARIANT (or ``product`` itself)."""
     keep = page_columns or ["run_id", "brand_name", "offset", "page_limit", "captured_at"]
-    doc = J.parse(F.col("payload"))
-    usable = pages.filter((F.col("status") == 200) & doc.isNotNull()).withColumn("doc", doc)
+    parsed = pages.select(*keep, *[c for c in PAGE_KEY if c not in keep], "payload",
+                          F.when(F.col("status") == 200, J.parse(F.col("payload"))).alias("doc"))
     batch, total = envelope(F.col("payload"), F.col("doc"))
-    exploded = usable.select(*keep, *[c for c in PAGE_KEY if c not in keep], total.alias("total"),
-                             F.posexplode(batch).alias("pos", "product"))
+    exploded = (parsed.select(*keep, *[c for c in PAGE_KEY if c not in keep], total.alias("total"),
+                              F.posexplode_outer(batch).alias("pos", "product"))
+                .filter(F.col("pos").isNotNull()))
     extracted = exploded.select(*keep, *[c for c in PAGE_KEY if c not in keep], "total",
                                 F.col("pos").cast("int").alias("pos"),
                                 *([fn(F.col("product")).alias(n) for n, fn in fields.items()] if fields
