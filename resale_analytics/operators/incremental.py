@@ -20,19 +20,38 @@ from resale_analytics.functions import json_values as J
 from resale_analytics.operators.catalog import classify_catalog_pages
 
 PAIR = ["brand_id", "category_id"]
+# Characters of a failed page's body kept for the quarantine.
+BODY_HEAD_CHARS = 4000
 PAGE_KEY = ["run_id", "page_seq"]
 
 
+def page_facts(pages: DataFrame) -> DataFrame:
+    """One compact row per distinct landed page, from a single parse of its payload:
+    provenance, ``failed`` (status not 200 or not a JSON object), ``item_count``, ``first_id``
+    and ``entries`` (ARRAY of ``pos, id, title`` of its items).  Everything else in the
+    incremental jobs is derived from these rows, never from the payload again."""
+    usable = (F.col("status") == 200) & J.looks_like_object(F.col("payload"))
+    doc = F.when(usable, J.parse(F.col("payload")))
+    items = J.array_of(doc, "$.items")
+    entries = F.transform(items, lambda x, i: F.struct(
+        i.alias("pos"), J.get(x, "$.id", "bigint").alias("id"), J.get(x, "$.title", "string").alias("title")))
+    head = F.when(doc.isNull(), F.substring(F.col("payload"), 1, BODY_HEAD_CHARS))
+    return (pages.select("run_id", *PAIR, "captured_at", "page_seq", "page", "status", doc.isNull().alias("failed"),
+                         F.coalesce(F.size(items), F.lit(0)).alias("item_count"), entries.alias("entries"),
+                         head.alias("body_head"))
+            .dropDuplicates(PAGE_KEY)
+            .withColumn("first_id", F.get(F.col("entries"), 0)["id"]))
+
+
 def page_summary(pages: DataFrame) -> DataFrame:
     """One row per distinct catalog page: provenance, ``failed`` (not 200 or not a JSON
     object), ``item_count`` and ``first_id`` (id at position 0)."""
-    c = classify_catalog_pages(pages)
-    first_id = J.get(F.get(J.array_of(F.col("doc"), "$.items"), 0), "$.id", "bigint")
-    return (c.select("run_id", *PAIR, "captured_at", "page_seq", "page", "status",
-                     (~F.col("usable")).alias("failed"),
-                     F.coalesce(F.col("item_count"), F.lit(0)).alias("item_count"),
-                     F.when(F.col("usable"), first_id).alias("first_id"))
-            .dropDuplicates(PAGE_KEY))
+    return page_facts(pages).drop("entries", "body_head")
+
+
+def fact_items(facts: DataFrame) -> DataFrame:
+    """Item rows ``(run_id, page_seq, brand_id, category_id, pos, id, title)`` of page facts."""
+    return facts.select(*PAGE_KEY, *PAIR, F.inline("entries"))
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
@@ -115,16 +134,20 @@ def carry_cursors(runs: DataFrame, hits: DataFrame, cursors: DataFrame) -> tuple
     return per_run, final
 
 
-def delta_collection(pages: DataFrame, cursors: DataFrame) -> dict[str, DataFrame]:
+def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Delta collection over every landed run.
 
     Returns ``pages`` (page summaries), ``runs`` (run summaries with cursor in force and hit),
-    ``kept_pages`` (page keys whose items are collected) and ``cursors`` (final per pair).
+    ``kept_pages`` (page keys whose items are collected), ``items`` (item rows of kept pages)
+    and ``cursors`` (final per pair).  ``facts`` may be passed in when the caller has already
+    materialised :func:`page_facts`.
     """
-    summary = page_summary(pages)
+    facts = page_facts(pages) if facts is None else facts
+    summary = facts.drop("entries", "body_head")
     runs = run_summary(summary)
     trimmed = trimmed_pages(summary, runs)
-    ids = page_item_ids(pages).join(trimmed.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+    items = fact_items(facts.join(trimmed.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+    ids = items.filter(F.col("id").isNotNull()).select(*PAGE_KEY, *PAIR, "id").dropDuplicates([*PAGE_KEY, "id"])
     start = initial_cursors(cursors).select(*PAIR, F.col("last_seen_item_id").alias("cursor_value"))
     firsts = runs.filter("page1_kept").select(*PAIR, F.col("page1_first_id").alias("cursor_value"))
     candidates = start.unionByName(firsts).filter(F.col("cursor_value").isNotNull()).distinct()
@@ -136,7 +159,8 @@ def delta_collection(pages: DataFrame, cursors: DataFrame) -> dict[str, DataFram
     kept = (trimmed.join(per_run.select("run_id", "hit_seq"), "run_id")
             .filter(F.col("hit_seq").isNull() | (F.col("page_seq") <= F.col("hit_seq")))
             .select(*PAGE_KEY, *PAIR))
-    return {"pages": summary, "runs": runs_out, "kept_pages": kept, "cursors": final}
+    kept_items = items.join(kept.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+    return {"pages": summary, "runs": runs_out, "kept_pages": kept, "items": kept_items, "cursors": final}
 
 
 def final_cursor_table(cursors: DataFrame, final: DataFrame) -> DataFrame:
@@ -186,3 +210,12 @@ def latest_runs(runs: DataFrame, key: list[str]) -> DataFrame:
     """The run with the latest start per key (ties: larger run id)."""
     return (runs.groupBy(*key).agg(F.max(F.struct("started_at", "run_id")).alias("_r"))
             .select(*key, F.col("_r")["run_id"].alias("run_id")))
+
+
+def quarantine_rows(facts: DataFrame) -> DataFrame:
+    """Failed pages with their outcome and the start of their body, from page facts."""
+    outcome = (F.when(F.col("status") == 403, "blocked").when(F.col("status") == 429, "rate_limited")
+               .when(F.col("status") == 401, "unauthorised").when(F.col("status") != 200, "error")
+               .otherwise("malformed"))
+    return facts.filter("failed").select(F.lit("catalog").alias("feed"), "run_id", *PAIR, "captured_at", "page_seq",
+                                         "page", "status", outcome.alias("outcome"), "body_head")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.operators import catalog, incremental, listings
 from resale_analytics.operators.common import bounded_broadcast
-from resale_analytics.session import folder_exists, fresh_output_dir, latest_version
+from resale_analytics.session import checkpoint_frame, folder_exists, fresh_output_dir, latest_version
 from resale_analytics.sources import landed
 from resale_analytics.sources.tables import read_table
 
@@ -164,16 +164,16 @@ def trim_page_run(spark: SparkSession, base: str) -> DataFrame:
 
 def delta_outputs(spark: SparkSession, base: str) -> tuple[dict[str, DataFrame], DataFrame]:
     pages = _pages(spark, base)
-    result = incremental.delta_collection(pages, read_table(spark, base, "catalog_cursors"))
+    facts = checkpoint_frame(spark, incremental.page_facts(pages))
+    result = incremental.delta_collection(pages, read_table(spark, base, "catalog_cursors"), facts)
     return result, pages
 
 
-def delta_listing_rows(pages: DataFrame, kept_pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    rows = catalog.catalog_listings(pages, ["id", "title"]).join(
-        kept_pages.select(*incremental.PAGE_KEY), incremental.PAGE_KEY, "left_semi")
-    named = catalog.attach_category(rows, taxonomy)
-    return named.select("run_id", "brand_id", "category_id", "page_seq", "pos", F.col("id").alias("item_id"),
-                        "title", "category_name")
+def delta_listing_rows(kept_items: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Kept item rows with their category name."""
+    named = catalog.attach_category(kept_items, taxonomy)
+    return named.select("run_id", "brand_id", "category_id", "page_seq", F.col("pos").cast("int").alias("pos"),
+                        F.col("id").alias("item_id"), "title", "category_name")
 
 
 def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy: DataFrame,
@@ -186,8 +186,9 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     * ``quarantine``: failed pages with the start of their body, by outcome.
     """
     spark = pages.sparkSession
-    result = incremental.delta_collection(pages, cursors)
-    rows = delta_listing_rows(pages, result["kept_pages"], taxonomy)
+    facts = checkpoint_frame(spark, incremental.page_facts(pages))
+    result = incremental.delta_collection(pages, cursors, facts)
+    rows = delta_listing_rows(result["items"], taxonomy)
     paths = {"listings": f"{out_dir}/listings", "cursors": f"{out_dir}/cursors",
              "quarantine": f"{out_dir}/quarantine"}
     existing_version = _latest_batch(spark, paths["cursors"])
@@ -199,8 +200,7 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     nxt = 0 if existing_version is None else existing_version + 1
     final.write.mode("errorifexists").parquet(f"{paths['cursors']}/batch={nxt}")
     from resale_analytics.operators import quality
-    failed = quality.triage_catalog(pages).filter(~F.col("outcome").isin("ok", "empty"))
-    quality.write_quarantine(failed, paths["quarantine"])
+    quality.write_quarantine(incremental.quarantine_rows(facts), paths["quarantine"])
     return paths
 
 
@@ -223,7 +223,7 @@ def catalog_delta_collection(spark: SparkSession, base: str) -> DataFrame:
 def delta_savings(spark: SparkSession, base: str) -> DataFrame:
     result, pages = delta_outputs(spark, base)
     runs = result["runs"]
-    kept = delta_listing_rows(pages, result["kept_pages"], read_table(spark, base, "catalog_taxonomy"))
+    kept = result["items"]
     kept_pages = kept.select("brand_id", "category_id", "run_id", "page_seq").distinct().groupBy(
         "brand_id", "category_id").agg(F.count(F.lit(1)).alias("kept_pages"))
     landed_pages = (result["pages"].groupBy("brand_id", "category_id")

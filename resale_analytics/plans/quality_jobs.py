@@ -25,10 +25,12 @@ def triaged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def triage_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Outcome of every landed page; failures are also written to a quarantine by outcome."""
-    rows = triaged(spark, base)
-    out = fresh_output_dir(spark, "quarantine")
-    quality.write_quarantine(rows.filter(~F.col("outcome").isin("ok", "empty")), out)
+    """Outcome of every landed page.  The triage is written once; failures are then copied
+    from it into a quarantine partitioned by outcome."""
+    out = fresh_output_dir(spark, "triage")
+    triaged(spark, base).write.parquet(f"{out}/pages")
+    rows = spark.read.parquet(f"{out}/pages")
+    quality.write_quarantine(rows.filter(~F.col("outcome").isin("ok", "empty")), f"{out}/quarantine")
     return rows
 
 

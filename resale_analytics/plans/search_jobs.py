@@ -107,12 +107,14 @@ def enrich_condition(spark: SparkSession, base: str) -> DataFrame:
 
 
 def condition_enrichment(spark: SparkSession, base: str) -> DataFrame:
-    """Grades per listing URL; also writes the enriched listing table (one grade per URL)."""
+    """Grades per listing URL.  Writes the enriched listing table (one grade per URL) once,
+    then counts listings per URL from the written table, so pages are graded once."""
     rows = grading.listing_links(_pages(spark, base))
-    grades = _grades(spark, base)
     out = fresh_output_dir(spark, "enriched_listings")
-    grading.enrich_condition(rows, grades).write.parquet(out)
-    return grading.condition_enrichment(rows, grades)
+    grading.enrich_condition(rows, _grades(spark, base)).write.parquet(out)
+    stored = spark.read.parquet(out).filter(F.col("url").isNotNull())
+    return (stored.groupBy("url").agg(F.first("condition").alias("condition"), F.count(F.lit(1)).alias("listing_count"))
+            .select("url", "condition", "listing_count"))
 
 
 def price_by_category_condition(spark: SparkSession, base: str) -> DataFrame:

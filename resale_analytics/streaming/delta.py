@@ -34,7 +34,7 @@ def run_catalog_delta(spark: SparkSession, source: str, cursors: DataFrame, taxo
         pair_pages = staged.join(touched, PAIR, "left_semi")
         pair_cursors = cursors.join(touched, PAIR, "left_semi")
         result = incremental.delta_collection(pair_pages, pair_cursors)
-        rows = delta_listing_rows(pair_pages, result["kept_pages"], taxonomy)
+        rows = delta_listing_rows(result["items"], taxonomy)
         write_batch(rows.unionByName(_marker_rows(touched, rows)), paths["listings"], batch_id)
         final = incremental.final_cursor_table(pair_cursors, result["cursors"])
         write_batch(final, paths["cursors"], batch_id)

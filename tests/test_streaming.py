@@ -43,7 +43,7 @@ def test_catalog_delta_stream_equals_batch(spark, scratch):
     paths = delta.run_catalog_delta(spark, src, cur, taxonomy, out, max_files_per_trigger=1)
     paths = delta.run_catalog_delta(spark, src, cur, taxonomy, out, max_files_per_trigger=1)
     result = incremental.delta_collection(pages, cur)
-    want = rows(delta_listing_rows(pages, result["kept_pages"], taxonomy))
+    want = rows(delta_listing_rows(result["items"], taxonomy))
     got = rows(delta.current_listings(spark, paths).select(
         "run_id", "brand_id", "category_id", "page_seq", "pos", "item_id", "title", "category_name"))
     assert got == want
