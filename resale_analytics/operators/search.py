@@ -35,7 +35,7 @@ def usable_search_pages(pages: DataFrame) -> DataFrame:
 
 
 def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Column]] | None = None,
-                    page_columns: list[str] | None = None, raw: bool = False) -> DataFrame:
+                    page_columns: list[str] | None = None, raw: bool = False, dedupe: bool = True) -> DataFrame:
     """One row per item of every distinct usable search page.
 
     ``fields`` maps output names to functions of the item VARIANT; with no fields the item
@@ -55,7 +55,7 @@ def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Colum
     extracted = (exploded.select(*PAGE_COLUMNS, "_digest", F.col("pos").cast("int").alias("pos"),
                                  *[fn(F.col("item")).alias(f"_f_{name}") for name, fn in fields.items()])
                  if fields else exploded.withColumn("pos", F.col("pos").cast("int")))
-    deduped = extracted.dropDuplicates([*PAGE_COLUMNS, "_digest", "pos"])
+    deduped = extracted.dropDuplicates([*PAGE_COLUMNS, "_digest", "pos"]) if dedupe else extracted
     out_fields = [F.col(f"_f_{name}").alias(name) for name in fields] if fields else ["item"]
     return deduped.select(*keep, "pos", *out_fields)
 
@@ -211,7 +211,9 @@ def segment_coverage(pages: DataFrame) -> DataFrame:
 def last_distinct_path(pages: DataFrame) -> DataFrame:
     """Per brand, the four-level path whose first appearance (by capture time and position)
     is latest: paths seen A, B, A give B."""
-    listings = search_listings(pages, {"_x": lambda item: F.lit(1)}, ["brand_id", *PATH_COLUMNS, "captured_at"])
+    # First appearances are minima, so repeated landings need not be removed first.
+    listings = search_listings(pages, {"_x": lambda item: F.lit(1)}, ["brand_id", *PATH_COLUMNS, "captured_at"],
+                               dedupe=False)
     first_seen = (listings.groupBy("brand_id", *PATH_COLUMNS)
                   .agg(F.min(F.struct("captured_at", "pos")).alias("first_seen")))
     picked = first_seen.groupBy("brand_id").agg(
@@ -264,7 +266,7 @@ def search_page(pages: DataFrame, brand_id: int, page: int = 0, size: int = PAGE
         return J.integer_or_null(J.get(item, "$.createdAt"))
 
     listings = search_listings(pages.filter(F.col("brand_id") == brand_id),
-                               {"item_key": item_key, "created_at": created}, ["brand_id"])
+                               {"item_key": item_key, "created_at": created}, ["brand_id"], dedupe=False)
     candidates = (listings.filter(F.col("item_key").isNotNull())
                   .groupBy("item_key").agg(F.max("created_at").alias("created_at")))
     ordered = candidates.orderBy(F.col("created_at").desc_nulls_last(), F.col("item_key").desc())

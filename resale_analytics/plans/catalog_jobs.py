@@ -22,8 +22,15 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "catalog_pages")
 
 
-def _listings(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return catalog.catalog_listings(_pages(spark, base), columns)
+def _listings(spark: SparkSession, base: str, columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    return catalog.catalog_listings(_pages(spark, base), columns, dedupe=dedupe)
+
+
+def _listings_with_copies(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Listing rows without removing repeated landings.  Reports built only from distinct
+    values, extremes or newest-by aggregates use it: exact copies cannot change their result,
+    and skipping the de-duplication saves a shuffle of every listing row."""
+    return _listings(spark, base, columns, dedupe=False)
 
 
 def write_listing_table(listing_rows: DataFrame, path: str) -> DataFrame:
@@ -61,7 +68,7 @@ def filter_brand_category(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_state(spark: SparkSession, base: str) -> DataFrame:
     cols = ["id", "title", "price_amount", "favourite_count"]
-    return listings.listings_upsert(_listings(spark, base, cols))
+    return listings.listings_upsert(_listings_with_copies(spark, base, cols))
 
 
 def run_listings_upsert(observations: DataFrame, table_dir: str) -> DataFrame:
@@ -90,7 +97,7 @@ def listings_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_price_changes(spark: SparkSession, base: str) -> DataFrame:
-    return listings.listing_price_changes(_listings(spark, base, ["id", "price_amount"]))
+    return listings.listing_price_changes(_listings_with_copies(spark, base, ["id", "price_amount"]))
 
 
 def new_listings_per_day(spark: SparkSession, base: str) -> DataFrame:
@@ -98,28 +105,30 @@ def new_listings_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_activity(spark: SparkSession, base: str) -> DataFrame:
-    return listings.seller_activity(_listings(spark, base, ["id", "user_id", "user_business"]))
+    return listings.seller_activity(_listings_with_copies(spark, base, ["id", "user_id", "user_business"]))
 
 
 def engagement_by_category(spark: SparkSession, base: str) -> DataFrame:
-    rows = _listings(spark, base, ["id", "favourite_count", "view_count"])
+    rows = _listings_with_copies(spark, base, ["id", "favourite_count", "view_count"])
     return listings.engagement_by_category(rows, read_table(spark, base, "catalog_taxonomy"))
 
 
 def price_quantiles_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return listings.price_quantiles_by_category(_listings(spark, base, ["id", "price_amount", "price_currency"]))
+    return listings.price_quantiles_by_category(
+        _listings_with_copies(spark, base, ["id", "price_amount", "price_currency"]))
 
 
 def distinct_sellers_by_brand(spark: SparkSession, base: str) -> DataFrame:
-    return listings.distinct_sellers_by_brand(_listings(spark, base, ["user_id"]))
+    return listings.distinct_sellers_by_brand(_listings_with_copies(spark, base, ["user_id"]))
 
 
 def brand_price_index_weekly(spark: SparkSession, base: str) -> DataFrame:
-    return listings.brand_price_index_weekly(_listings(spark, base, ["id", "price_amount", "price_currency"]))
+    return listings.brand_price_index_weekly(
+        _listings_with_copies(spark, base, ["id", "price_amount", "price_currency"]))
 
 
 def top_per_category(spark: SparkSession, base: str) -> DataFrame:
-    return listings.top_per_category(_listings(spark, base, ["id"]))
+    return listings.top_per_category(_listings_with_copies(spark, base, ["id"]))
 
 
 def last_position(spark: SparkSession, base: str) -> DataFrame:
