@@ -28,7 +28,7 @@ def listing_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def brand_key(name):
-    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
 
 
 def cross_feed_brand_prices(spark: SparkSession, base: str) -> DataFrame:

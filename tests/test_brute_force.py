@@ -74,3 +74,34 @@ def test_sheet_export_and_reports_match(spark, data_dir, sample):
     for m, e in zip(matrix, expected):
         for a, b in zip(m[2:], e[2:]):
             assert (a is None and b is None) or abs(a - b) <= 0.0100001, (m, e)
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_approximate_reports_within_allowed_error(spark, data_dir, sample):
+    import math
+    from pyspark.sql import functions as F
+    from resale_analytics.operators import catalog, listings
+    base = f"{data_dir}/{sample}"
+    rows = catalog.catalog_listings(read_table(spark, base, "catalog_pages"),
+                                    ["id", "user_id", "price_amount", "price_currency"])
+    exact = {r.brand_id: r.n for r in rows.filter(F.col("user_id").isNotNull()).groupBy("brand_id")
+             .agg(F.countDistinct("user_id").alias("n")).collect()}
+    approx = {r.brand_id: r.sellers for r in catalog_jobs.distinct_sellers_by_brand(spark, base).collect()}
+    assert set(exact) == set(approx)
+    for brand, n in exact.items():
+        assert approx[brand] == n if n < 1000 else abs(approx[brand] - n) <= 0.05 * n
+
+    current = listings.newest_per_id(rows, ["category_id", "price_amount", "price_currency"]).filter(
+        F.col("price_amount").isNotNull() & (F.col("price_currency") == "EUR"))
+    values = {}
+    for r in current.collect():
+        values.setdefault(r.category_id, []).append(r.price_amount)
+    for r in catalog_jobs.price_quantiles_by_category(spark, base).collect():
+        ordered = sorted(values[r.category_id])
+        n = len(ordered)
+        assert r.n == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, got in zip((0.25, 0.5, 0.75, 0.9), (r.p25, r.p50, r.p75, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack, (r.category_id, q, got)
