@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
@@ -162,13 +162,16 @@ def brand_domains(runs: DataFrame, registry: DataFrame, strict: bool = False) ->
 
 def trimmed_sheet_pages(pages: DataFrame) -> DataFrame:
     """Page keys a run keeps: before its first failed page, and up to and including its first
-    page holding fewer products than ``page_limit``.  Works on one small row per page."""
+    page holding fewer products than ``page_limit``.  The two cut points are per-run minima
+    (combined map-side), so even a run holding most pages never lands in one task."""
     summary = (classify_sheet_pages(pages)
                .select("run_id", "offset", "page_limit", "usable", "batch_size")
                .dropDuplicates(PAGE_KEY))
-    w = Window.partitionBy("run_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    stop_before = F.coalesce(F.max((~F.col("usable")).cast("int")).over(w), F.lit(0)) == 1
-    short_before = F.coalesce(F.max((F.col("usable") & (F.col("batch_size") < F.col("page_limit"))).cast("int"))
-                              .over(w), F.lit(0)) == 1
-    return (summary.withColumn("_stop", stop_before | short_before)
-            .filter(~F.col("_stop") & F.col("usable")).select("run_id", "offset"))
+    cuts = summary.groupBy("run_id").agg(
+        F.min(F.when(~F.col("usable"), F.col("offset"))).alias("_failed_at"),
+        F.min(F.when(F.col("usable") & (F.col("batch_size") < F.col("page_limit")), F.col("offset"))).alias("_short_at"))
+    kept = summary.join(cuts, "run_id").filter(
+        F.col("usable")
+        & (F.col("_failed_at").isNull() | (F.col("offset") < F.col("_failed_at")))
+        & (F.col("_short_at").isNull() | (F.col("offset") <= F.col("_short_at"))))
+    return kept.select("run_id", "offset")

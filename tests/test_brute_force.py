@@ -105,3 +105,23 @@ def test_approximate_reports_within_allowed_error(spark, data_dir, sample):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (r.category_id, q, got)
+
+
+def _naive(ts):
+    import datetime as dt
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts is not None and ts.tzinfo else ts
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_full_sweep_and_cursor_advance_match(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
+    pages = read_table(spark, base, "catalog_pages").collect()
+    taxonomy = read_table(spark, base, "catalog_taxonomy").collect()
+    got = {(r.run_id, r.page_seq, r.pos): (r.item_id, r.taxonomy_pos, r.category_name)
+           for r in catalog_jobs.catalog_full_sweep(spark, base).collect()}
+    assert got == bf.full_sweep(pages, taxonomy)
+    cursors = read_table(spark, base, "catalog_cursors").collect()
+    want = {k: (v[0], _naive(v[1])) for k, v in bf.advance_cursor(pages, cursors).items()}
+    got = {(r.brand_id, r.category_id): (r.last_seen_item_id, _naive(r.updated_at))
+           for r in catalog_jobs.advance_cursor(spark, base).collect()}
+    assert got == want

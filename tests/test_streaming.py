@@ -74,3 +74,19 @@ def test_condition_grading_keeps_latest_fetch(spark, scratch):
     paths = grading.run_condition_grading(spark, src, out, max_files_per_trigger=1)
     got = {r.url: r.condition for r in grading.read_current_grades(spark, paths).collect()}
     assert got == {"u1": "très bon état", "u2": None}
+
+
+def test_sheet_ingest_equals_batch_articles(spark, scratch):
+    from builders import sheet_page, sheet_pages
+    from resale_analytics.operators import sheets
+    product = {"id": "p", "choices": [{"id": "a1", "price": 100}, {"id": "a2"}]}
+    pages = sheet_pages(spark, [sheet_page(1, 0, {"results": [product]}), sheet_page(1, 100, [product, product]),
+                                sheet_page(2, 0, "{broken", status=200)])
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    land(pages, src, ["run_id = 1 and offset = 0", "run_id = 1", "run_id = 2"])
+    paths = ingest.run_sheet_ingest(spark, src, out, max_files_per_trigger=1)
+    got = rows(ingest.read_table_output(spark, paths).select("run_id", "offset", "pos", "choice_pos", "article_id"))
+    want = rows(sheets.explode_articles(sheets.sheet_products(pages)).select(
+        "run_id", "offset", "pos", "choice_pos", "article_id"))
+    assert got == want and len(got) == 6
+    assert spark.read.parquet(paths["quarantine"]).count() == 1
