@@ -125,3 +125,76 @@ def test_full_sweep_and_cursor_advance_match(spark, data_dir, sample):
     got = {(r.brand_id, r.category_id): (r.last_seen_item_id, _naive(r.updated_at))
            for r in catalog_jobs.advance_cursor(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_condition_enrichment_and_grade_prices(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
+    items = bf.search_items(read_table(spark, base, "search_pages").collect())
+    grades = bf.page_grades(read_table(spark, base, "product_pages").collect())
+    counts = {}
+    for p, pos, item in items:
+        url = bf.listing_url(item)
+        if url is not None:
+            counts[url] = counts.get(url, 0) + 1
+    want = {u: (grades.get(u), n) for u, n in counts.items()}
+    got = {r.url: (r.condition, r.listing_count) for r in search_jobs.condition_enrichment(spark, base).collect()}
+    assert got == want
+    enriched = search_jobs.enrich_condition(spark, base).collect()
+    assert len(enriched) == len(items)
+    tax = {}
+    for t in sorted(read_table(spark, base, "search_taxonomy").collect(), key=lambda t: t.taxonomy_pos):
+        tax.setdefault((t.universe_id, t.parent_cat_id), t.parent_cat)
+    groups = {}
+    for p, pos, item in items:
+        cents = (item.get("price") or {}).get("cents") if isinstance(item, dict) and isinstance(item.get("price"), dict) else None
+        if not bf.is_number(cents):
+            continue
+        url = bf.listing_url(item)
+        key = (p.universe_id, p.parent_cat_id, grades.get(url) if url else None)
+        groups.setdefault(key, []).append(cents / 100)
+    got = {(r.universe_id, r.parent_cat_id, r.condition): (r.parent_cat, r.listing_count, r.avg_price_eur, r.min_price_eur,
+                                                           r.max_price_eur)
+           for r in search_jobs.price_by_category_condition(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        parent, n, avg, lo, hi = got[k]
+        assert (parent, n, lo, hi) == (tax.get(k[:2]), len(v), min(v), max(v)) and abs(avg - sum(v) / len(v)) < 1e-9
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_price_join_ratio_and_states(spark, data_dir, sample):
+    from resale_analytics.plans import sheet_jobs
+    base = f"{data_dir}/{sample}"
+    arts = bf.sheet_export(read_table(spark, base, "sheet_pages").collect(), read_table(spark, base, "brand_registry").collect())
+    prices = read_table(spark, base, "price_list").collect()
+    joined = [(a["article_id"], a["type"], a["state"], *[None if getattr(p, k) is None else getattr(p, k) / 100
+                                                          for k in ("price_resale", "price_origin", "price_offer")])
+              for a in arts if a["article_id"] for p in prices if p.id == a["article_id"]]
+    got = sorted((tuple(r) for r in sheet_jobs.join_prices(spark, base).collect()), key=repr)
+    assert got == sorted(joined, key=repr)
+    ratios = {}
+    for aid, typ, state, resale, origin, _ in joined:
+        if typ and resale is not None and origin is not None and origin > 0:
+            low = state.lower() if state is not None else None
+            cond = low if low in bf.GRADES else None
+            ratios.setdefault((typ, cond), []).append(resale / origin)
+    got = {(r.type, r.condition): (r.pairs, r.avg_ratio) for r in sheet_jobs.resale_ratio_by_type(spark, base).collect()}
+    assert set(got) == set(ratios)
+    for k, v in ratios.items():
+        assert got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-9
+    products = []
+    for p in read_table(spark, base, "sheet_pages").collect():
+        doc = bf.load_object(p.payload) if p.status == 200 else None
+        if doc is not None:
+            products += bf.batch_of(doc)[0]
+    states = {p.state for p in prices}
+    for product in products:
+        for c in (product.get("choices") or []) if isinstance(product, dict) and isinstance(product.get("choices"), list) else []:
+            states.add(bf.text_rule(c, "state"))
+    got = {r.raw_state: (r.condition, r.condition_rank) for r in sheet_jobs.normalize_condition(spark, base).collect()}
+    want = {}
+    for s in states:
+        low = s.lower() if s is not None else None
+        want[s] = (low, bf.GRADES.index(low) + 1) if low in bf.GRADES else (None, None)
+    assert got == want
