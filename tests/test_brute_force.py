@@ -198,3 +198,115 @@ def test_price_join_ratio_and_states(spark, data_dir, sample):
         low = s.lower() if s is not None else None
         want[s] = (low, bf.GRADES.index(low) + 1) if low in bf.GRADES else (None, None)
     assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_remaining_categories(spark, data_dir, sample):
+    from resale_analytics.plans import cross_feed
+    base = f"{data_dir}/{sample}"
+    cat_pages = read_table(spark, base, "catalog_pages").collect()
+    cat_tax = read_table(spark, base, "catalog_taxonomy").collect()
+    listings = {}
+    seen = set()
+    for p in cat_pages:
+        if (p.run_id, p.page_seq) in seen:
+            continue
+        seen.add((p.run_id, p.page_seq))
+        ok, doc = bf.page_ok(p.status, p.payload)
+        if ok and isinstance(doc.get("items"), list):
+            for pos, _ in enumerate(doc["items"]):
+                listings.setdefault(p.brand_id, []).append(((p.captured_at, p.page_seq, pos), p.category_id))
+    want = set()
+    for brand in {p.brand_id for p in cat_pages}:
+        rows = listings.get(brand)
+        start = None
+        if rows:
+            cat = max(rows)[1]
+            pos = [t.taxonomy_pos for t in cat_tax if t.category_id == cat]
+            start = min(pos) if pos else None
+        want |= {("catalog", brand, t.taxonomy_pos) for t in cat_tax if start is None or t.taxonomy_pos >= start}
+    s_pages = read_table(spark, base, "search_pages").collect()
+    s_tax = read_table(spark, base, "search_taxonomy").collect()
+    firsts = {}
+    for p, pos, _ in bf.search_items(s_pages):
+        key = (p.brand_id, (p.universe_id, p.parent_cat_id, p.cat_id, p.sub_cat_id))
+        firsts[key] = min(firsts.get(key, (p.captured_at, pos)), (p.captured_at, pos))
+    for brand in {p.brand_id for p in s_pages}:
+        paths = [(v, k[1]) for k, v in firsts.items() if k[0] == brand]
+        start = None
+        if paths:
+            path = max(paths)[1]
+            pos = [t.taxonomy_pos for t in s_tax
+                   if (t.universe_id, t.parent_cat_id, t.category_id, t.sub_category_id) == path]
+            start = min(pos) if pos else None
+        want |= {("search", brand, t.taxonomy_pos) for t in s_tax if start is None or t.taxonomy_pos > start}
+    got = {tuple(r) for r in cross_feed.remaining_categories(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_cross_feed_brand_prices(spark, data_dir, sample):
+    import re
+    from resale_analytics.plans import cross_feed
+    from resale_analytics.operators import catalog
+    base = f"{data_dir}/{sample}"
+
+    def key(name):
+        return re.sub(r"^\s+|\s+$", "", name).lower() if isinstance(name, str) else None
+
+    groups = {}
+    for r in catalog.flatten_catalog_items(read_table(spark, base, "catalog_pages")).collect():
+        if r.price_currency == "EUR" and r.price_amount is not None and key(r.brand_title) is not None:
+            groups.setdefault((key(r.brand_title), "catalog"), []).append(r.price_amount)
+    for p, pos, item in bf.search_items(read_table(spark, base, "search_pages").collect()):
+        price = item.get("price") if isinstance(item, dict) else None
+        cents = price.get("cents") if isinstance(price, dict) else None
+        brand = item.get("brand") if isinstance(item, dict) else None
+        name = bf.json_text(brand.get("name")) if isinstance(brand, dict) else None
+        if bf.is_number(cents) and key(name) is not None:
+            groups.setdefault((key(name), "search"), []).append(cents / 100)
+    for a in bf.sheet_export(read_table(spark, base, "sheet_pages").collect(),
+                             read_table(spark, base, "brand_registry").collect()):
+        if a["price_eur"] > 0 and key(a["brand"]) is not None:
+            groups.setdefault((key(a["brand"]), "sheet"), []).append(a["price_eur"])
+    got = {(r.brand_key, r.feed): (r.listings, r.avg_price_eur) for r in cross_feed.cross_feed_brand_prices(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        assert got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-6
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_snapshot_diff(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
+    pages = read_table(spark, base, "search_pages").collect()
+    starts = {}
+    for p in {tuple(p): p for p in pages}.values():
+        starts[(p.run_id, p.brand_id)] = min(starts.get((p.run_id, p.brand_id), p.captured_at), p.captured_at)
+    day = {k: v.date() for k, v in starts.items()}
+    chosen = {}
+    for (run, brand), t in starts.items():
+        d = day[(run, brand)]
+        if (brand, d) not in chosen or (t, run) > chosen[(brand, d)]:
+            chosen[(brand, d)] = (t, run)
+    snaps = {}
+    for p, pos, item in bf.search_items(pages):
+        d = day[(p.run_id, p.brand_id)]
+        if chosen[(p.brand_id, d)][1] != p.run_id:
+            continue
+        iid = bf.json_text(item.get("id")) if isinstance(item, dict) else None
+        price = item.get("price") if isinstance(item, dict) else None
+        cents = price.get("cents") if isinstance(price, dict) else None
+        cents = float(cents) if bf.is_number(cents) else None
+        cur = snaps.setdefault((p.brand_id, d), {})
+        if iid not in cur or (p.captured_at, pos) < cur[iid][0]:
+            cur[iid] = ((p.captured_at, pos), cents)
+    want = {}
+    for brand in {b for b, _ in snaps}:
+        dates = sorted(d for b, d in snaps if b == brand)
+        for prev, cur in zip(dates, dates[1:]):
+            a, b = snaps[(brand, cur)], snaps[(brand, prev)]
+            want[(brand, cur)] = (prev, len(a.keys() - b.keys()), len(b.keys() - a.keys()),
+                                  sum(1 for k in a.keys() & b.keys() if a[k][1] != b[k][1]))
+    got = {(r.brand_id, r.snapshot_date): (r.prev_date, r.added, r.removed, r.repriced)
+           for r in search_jobs.snapshot_diff(spark, base).collect()}
+    assert got == want
