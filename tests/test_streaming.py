@@ -90,3 +90,19 @@ def test_sheet_ingest_equals_batch_articles(spark, scratch):
         "run_id", "offset", "pos", "choice_pos", "article_id"))
     assert got == want and len(got) == 6
     assert spark.read.parquet(paths["quarantine"]).count() == 1
+
+
+def test_streams_equal_batch_jobs_on_landed_sample(spark, sf001):
+    from resale_analytics.plans import catalog_jobs, search_jobs, sheet_jobs, stream_jobs
+    got = rows(stream_jobs.stream_catalog_ingest(spark, sf001))
+    want = rows(catalog_jobs.flatten_catalog_items(spark, sf001).select(
+        "run_id", "page_seq", "pos", "brand_id", "category_id", "id", "price_amount"))
+    assert got == want
+    assert rows(stream_jobs.stream_catalog_delta(spark, sf001)) == rows(catalog_jobs.catalog_delta_collection(spark, sf001))
+    assert rows(stream_jobs.stream_sheet_ingest(spark, sf001)) == rows(sheet_jobs.explode_articles(spark, sf001).select(
+        "run_id", "offset", "pos", "choice_pos", "article_id", "price_eur"))
+    pages = search_jobs.scan_product_pages(spark, sf001)
+    from resale_analytics.operators.grading import grade_pages
+    assert rows(stream_jobs.stream_condition_grading(spark, sf001)) == rows(grade_pages(pages.drop("fetch_count")))
+    assert rows(stream_jobs.stream_daily_snapshots(spark, sf001)) == rows(
+        snap.daily_snapshot_rows(search_jobs._pages(spark, sf001)))
