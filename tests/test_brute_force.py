@@ -310,3 +310,61 @@ def test_snapshot_diff(spark, data_dir, sample):
     got = {(r.brand_id, r.snapshot_date): (r.prev_date, r.added, r.removed, r.repriced)
            for r in search_jobs.snapshot_diff(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_articles_urls_and_defaults(spark, data_dir, sample):
+    from resale_analytics.operators.sheets import ARTICLE_COLUMNS
+    from resale_analytics.plans import cross_feed, sheet_jobs
+    base = f"{data_dir}/{sample}"
+    want_articles, want_lists, want_products = [], {}, {}
+    for p in {(r.run_id, r.offset): r for r in read_table(spark, base, "sheet_pages").collect()}.values():
+        doc = bf.load_object(p.payload) if p.status == 200 else None
+        if doc is None:
+            continue
+        for pos, product in enumerate(bf.batch_of(doc)[0]):
+            domain = bf.text_rule(product, "_domain")
+            want_articles += [(p.run_id, p.offset, pos, i, *[a[c] for c in ARTICLE_COLUMNS])
+                              for i, a in enumerate(bf.article_rows(product, domain))]
+            choices = product.get("choices") if isinstance(product, dict) else None
+            links = [c.get("@id") for c in (choices if isinstance(choices, list) else []) if isinstance(c, dict)]
+            dom = product.get("_domain") if isinstance(product, dict) else None
+            urls = ["https://" + (bf.json_text(dom) or "") + link for link in links if isinstance(link, str) and link]
+            want_lists[(p.run_id, p.offset, pos)] = (bf.text_rule(product, "id"), urls, len(urls))
+            slug = product.get("slug") if isinstance(product, dict) else None
+            want_products[("product", p.run_id, p.captured_at, pos)] = (
+                bf.json_text(product.get("id")) if isinstance(product, dict) else None,
+                "https://" + (bf.json_text(dom) or "") + "/products/" + (bf.json_text(slug) or ""))
+    got = sorted((tuple(r) for r in sheet_jobs.explode_articles(spark, base).collect()), key=repr)
+    assert got == sorted(want_articles, key=repr)
+    got = {(r.run_id, r.offset, r.pos): (r.product_id, list(r.article_urls), r.url_count)
+           for r in sheet_jobs.article_url_list(spark, base).collect()}
+    assert got == want_lists
+    urls = {(r.kind, r.run_id, r.captured_at, r.pos): (r.ref, r.url) for r in cross_feed.listing_urls(spark, base).collect()}
+    assert {k: v for k, v in urls.items() if k[0] == "product"} == want_products
+    want_listings = {("listing", p.run_id, p.captured_at, pos): (bf.json_text(item.get("id")) if isinstance(item, dict) else None,
+                                                                bf.listing_url(item))
+                     for p, pos, item in bf.search_items(read_table(spark, base, "search_pages").collect())}
+    assert {k: v for k, v in urls.items() if k[0] == "listing"} == want_listings
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_union_and_sweep_maps(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
+    items = bf.search_items(read_table(spark, base, "search_pages").collect())
+    flat = {(p.run_id, p.captured_at, pos): bf.flatten_record(item) for p, pos, item in items}
+    names = set().union(*[set(f) for f in flat.values()]) if flat else set()
+    got = {(r.run_id, r.captured_at, r.pos): dict(r.fields) for r in search_jobs.union_batches(spark, base).collect()}
+    assert got == {k: {n: f.get(n) for n in names} for k, f in flat.items()}
+    tax = read_table(spark, base, "search_taxonomy").collect()
+    subs, cats = {}, {}
+    for t in sorted(tax, key=lambda t: t.taxonomy_pos):
+        if t.sub_category_id is not None:
+            subs.setdefault(t.sub_category_id, t.sub_category)
+        if t.category_id is not None:
+            cats.setdefault(t.category_id, t.category)
+    sweep = {(r.run_id, r.captured_at, r.pos): (dict(r.fields), r.sub_category, r.parent_category)
+             for r in search_jobs.search_category_sweep(spark, base).collect()}
+    want = {(p.run_id, p.captured_at, pos): (flat[(p.run_id, p.captured_at, pos)], subs.get(p.sub_cat_id), cats.get(p.cat_id))
+            for p, pos, item in items}
+    assert sweep == want
