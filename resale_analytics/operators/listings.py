@@ -35,18 +35,21 @@ def newest_per_id(listings: DataFrame, columns: list[str], extra_key: list[str]
 
 
 def listings_upsert(listings: DataFrame) -> DataFrame:
-    """Current state per listing id: newest observation's fields, first/last seen, runs."""
+    """Current state per listing id: newest observation's fields, first/last seen, runs.
+
+    The state also keeps the order keys of its newest and oldest observations and its set of
+    runs, so that states merge exactly (see :func:`merge_listing_state`)."""
     cols = ["brand_id", "category_id", "title", "price_amount", "favourite_count"]
     return (listings.filter(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.max_by(F.struct(*cols), newest_order()).alias("_n"),
+            .agg(F.max_by(F.struct(*cols), newest_order()).alias("_n"), F.max(newest_order()).alias("newest_key"),
                  F.min_by(F.struct(F.col("brand_id").alias("b"), F.col("category_id").alias("c")),
-                          oldest_order()).alias("_first"),
+                          oldest_order()).alias("_first"), F.min(oldest_order()).alias("oldest_key"),
                  F.min("captured_at").alias("first_seen_at"), F.max("captured_at").alias("last_seen_at"),
                  F.collect_set("run_id").alias("runs"))
             .select("id", *[F.col("_n")[c].alias(c) for c in cols], "first_seen_at", "last_seen_at",
                     F.size("runs").cast("bigint").alias("runs_seen"),
                     F.col("_first")["b"].alias("first_brand_id"), F.col("_first")["c"].alias("first_category_id"),
-                    "runs"))
+                    "runs", "newest_key", "oldest_key"))
 
 
 def merge_listing_state(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -55,14 +58,15 @@ def merge_listing_state(current: DataFrame, incoming: DataFrame) -> DataFrame:
     cols = ["brand_id", "category_id", "title", "price_amount", "favourite_count"]
     both = current.unionByName(incoming)
     return (both.groupBy("id")
-            .agg(F.max_by(F.struct(*cols), F.struct("last_seen_at", *cols)).alias("_n"),
-                 F.min_by(F.struct("first_brand_id", "first_category_id"), "first_seen_at").alias("_f"),
+            .agg(F.max_by(F.struct(*cols), "newest_key").alias("_n"), F.max("newest_key").alias("newest_key"),
+                 F.min_by(F.struct("first_brand_id", "first_category_id"), "oldest_key").alias("_f"),
+                 F.min("oldest_key").alias("oldest_key"),
                  F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"),
                  F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
             .select("id", *[F.col("_n")[c].alias(c) for c in cols], "first_seen_at", "last_seen_at",
                     F.size("runs").cast("bigint").alias("runs_seen"),
                     F.col("_f")["first_brand_id"].alias("first_brand_id"),
-                    F.col("_f")["first_category_id"].alias("first_category_id"), "runs"))
+                    F.col("_f")["first_category_id"].alias("first_category_id"), "runs", "newest_key", "oldest_key"))
 
 
 def listing_price_changes(listings: DataFrame) -> DataFrame:

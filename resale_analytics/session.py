@@ -68,9 +68,10 @@ def latest_version(spark: SparkSession, folder: str, column: str) -> int | None:
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists, whatever the format of the files in it."""
     from pyspark.errors import AnalysisException
     try:
-        spark.read.parquet(folder).schema
+        spark.read.text(folder).schema
     except AnalysisException:
         return False
     return True
