@@ -368,3 +368,24 @@ def test_union_and_sweep_maps(spark, data_dir, sample):
     want = {(p.run_id, p.captured_at, pos): (flat[(p.run_id, p.captured_at, pos)], subs.get(p.sub_cat_id), cats.get(p.cat_id))
             for p, pos, item in items}
     assert sweep == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_delta_savings(spark, data_dir, sample):
+    base = f"{data_dir}/{sample}"
+    pages = read_table(spark, base, "catalog_pages").collect()
+    cursors = read_table(spark, base, "catalog_cursors").collect()
+    kept, final = bf.delta_collection(pages, {(c.brand_id, c.category_id): c.last_seen_item_id for c in cursors})
+    distinct = {(r.run_id, r.page_seq): r for r in pages}
+    want = {}
+    for (run, seq), r in distinct.items():
+        pair = (r.brand_id, r.category_id)
+        runs, landed, kept_pages = want.setdefault(pair, (set(), set(), set()))
+        runs.add(run)
+        landed.add((run, seq))
+        if any(k[:2] == (run, seq) for k in kept):
+            kept_pages.add((run, seq))
+    want = {k: (len(v[0]), bf.HITS.get(k, 0), len(v[1]), len(v[2]), final.get(k)) for k, v in want.items()}
+    got = {(r.brand_id, r.category_id): (r.runs, r.hits, r.landed_pages, r.kept_pages, r.final_cursor)
+           for r in catalog_jobs.delta_savings(spark, base).collect()}
+    assert got == want
