@@ -71,3 +71,24 @@ ARCHIVE_SCHEMA = ("run_id bigint, page_seq bigint, file_name string, payload str
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select(
         "brand_id", "category_id", "run_id", "page_seq", "file_name", "payload")
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored catalog responses laid out as ``{brand}/{category}/{yyyyMMdd_HHmmss}_p{page}.json``
+    under ``folder``: one row per file with its body and the brand, category, capture time and
+    page recovered from the path.  Files are read whole, in parallel, one row each."""
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").text(folder)
+             .select(F.col("_metadata.file_path").alias("_full"), F.col("value").alias("payload")))
+    rel = F.regexp_extract(F.col("_full"), r"([^/]+/[^/]+/[^/]+\.json)$", 1)
+    parts = F.split(rel, "/")
+    name = F.get(parts, 2)
+    page_text = F.regexp_extract(name, r"_p([0-9]+)\.json$", 1)
+    return files.select(
+        rel.alias("file_path"),
+        _integer(F.get(parts, 0)).alias("brand_id"),
+        _integer(F.get(parts, 1)).alias("category_id"),
+        parse_stamp(F.substring(name, 1, 15)).alias("captured_at"),
+        F.when(page_text != "", page_text.try_cast("int")).alias("page"),
+        "payload")
+

@@ -71,3 +71,22 @@ def test_full_sweep_resumes_without_duplicates(spark, scratch):
     path = catalog_jobs.run_catalog_full_sweep(rows, scratch, categories_per_commit=1)
     got = sorted((r.taxonomy_pos, r.item_id) for r in spark.read.parquet(path).collect())
     assert got == [(0, 10), (0, 11), (1, 20), (1, 21), (2, 30), (2, 31)]
+
+
+def test_read_landed_files_recovers_path_fields(spark, scratch):
+    import datetime as dt
+    import os
+    # Made-up stored responses in the collector's archive layout.
+    files = {"7391/3661/20260110_192752_p1.json": '{"items": [{"id": 1}]}',
+             "7391/3661/20260110_192755_p2.json": '{"items": []}',
+             "12/40/badstamp_p3.json": "<html>blocked</html>"}
+    for rel, body in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    rows = {r.file_path: r for r in landed.read_landed_files(spark, scratch).collect()}
+    assert set(rows) == set(files)
+    first = rows["7391/3661/20260110_192752_p1.json"]
+    assert (first.brand_id, first.category_id, first.page, first.payload) == (7391, 3661, 1, files[first.file_path])
+    assert first.captured_at == dt.datetime(2026, 1, 10, 19, 27, 52)
+    assert rows["12/40/badstamp_p3.json"].captured_at is None and rows["12/40/badstamp_p3.json"].page == 3
