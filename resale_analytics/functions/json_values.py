@@ -24,10 +24,6 @@ def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{")
 
 
-def looks_like_array(text: Column) -> Column:
-    return text.rlike(r"^[ \t\r\n]*\[")
-
-
 def json_object(text: Column, parsed: Column) -> Column:
     """The payload parsed and is a JSON object."""
     return parsed.isNotNull() & looks_like_object(text)

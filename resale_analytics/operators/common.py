@@ -26,14 +26,6 @@ def first_by_position(df: DataFrame, key: list[str], value_cols: list[str], orde
             .select(*key, *[F.col("_m")[c].alias(c) for c in value_cols], F.col("_m")["_o"].alias(order_col)))
 
 
-def latest_by(df: DataFrame, key: list[str], order: list[Column], value_cols: list[str]) -> DataFrame:
-    """One row per key with the values of its greatest ``order`` tuple (a two-phase aggregate,
-    so a hot key is combined map-side before the shuffle)."""
-    o = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)])
-    picked = F.max_by(F.struct(*[F.col(c) for c in value_cols]), o)
-    return df.groupBy(*key).agg(picked.alias("_v")).select(*key, *[F.col("_v")[c].alias(c) for c in value_cols])
-
-
 def payload_digest(payload: Column) -> Column:
     """256-bit digest standing in for the payload when de-duplicating landed rows."""
     return F.sha2(payload, 256)

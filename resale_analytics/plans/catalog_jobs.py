@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from resale_analytics.operators import catalog, incremental, listings
+from resale_analytics.operators import catalog, incremental, listings, quality, sheets
 from resale_analytics.operators.common import bounded_broadcast
 from resale_analytics.session import checkpoint_frame, folder_exists, fresh_output_dir, latest_version
 from resale_analytics.sources import landed
@@ -143,7 +143,6 @@ def collection_summary(spark: SparkSession, base: str) -> DataFrame:
 def distinct_categories(spark: SparkSession, base: str) -> DataFrame:
     """Category ids an all-categories sweep covers, ascending, with their 1-based rank.  The
     taxonomy is a fixed lookup, so numbering it in one ordered window is cheap."""
-    from pyspark.sql import Window
     ids = read_table(spark, base, "catalog_taxonomy").filter(F.col("category_id").isNotNull()).select("category_id").distinct()
     return ids.select("category_id", F.row_number().over(Window.orderBy("category_id")).cast("int").alias("ord"))
 
@@ -161,7 +160,6 @@ def advance_cursor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trim_page_run(spark: SparkSession, base: str) -> DataFrame:
-    from resale_analytics.operators import sheets
     summary = incremental.page_summary(_pages(spark, base))
     runs = incremental.run_summary(summary)
     cat = incremental.trimmed_pages(summary, runs).select(
@@ -208,7 +206,6 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     final = incremental.final_cursor_table(cursors, result["cursors"])
     nxt = 0 if existing_version is None else existing_version + 1
     final.write.mode("errorifexists").parquet(f"{paths['cursors']}/batch={nxt}")
-    from resale_analytics.operators import quality
     quality.write_quarantine(incremental.quarantine_rows(facts), paths["quarantine"])
     return paths
 

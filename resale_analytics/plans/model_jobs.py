@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
-from resale_analytics.functions.condition import normalize_condition
+from resale_analytics.functions.condition import GRADES, normalize_condition
 from resale_analytics.functions.urls import SEARCH_SITE_BASE
-from resale_analytics.operators import grading, models, pricing, search
+from resale_analytics.operators import grading, models, search
 from resale_analytics.plans.sheet_jobs import export_articles
 from resale_analytics.session import checkpoint_frame
 from resale_analytics.sources.tables import read_table
@@ -38,7 +38,7 @@ def condition_text_rows(spark: SparkSession, base: str) -> DataFrame:
               "description": lambda item: J.string_or_null(J.get(item, "$.description"))}
     rows = search.search_listings(read_table(spark, base, "search_pages"), fields, ["run_id", "captured_at"])
     grades = grading.page_grades(read_table(spark, base, "product_pages")).filter(
-        F.col("condition").isin(*pricing.GRADES))
+        F.col("condition").isin(*GRADES))
     return rows.join(grades, "url", "left")
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
-from resale_analytics.functions.stamps import utc_date
-from resale_analytics.operators import flatten, grading, search
+from resale_analytics.operators import flatten, grading, quality, search
 from resale_analytics.operators.common import bounded_broadcast
 from resale_analytics.session import fresh_output_dir
 from resale_analytics.sources import snapshots
@@ -158,7 +157,6 @@ def search_category_sweep(spark: SparkSession, base: str) -> DataFrame:
     rows = sweep_rows(pages, read_table(spark, base, "search_taxonomy"))
     out = fresh_output_dir(spark, "search_sweep")
     snapshots.write_dated(rows, f"{out}/snapshots")
-    from resale_analytics.operators import quality
     quality.write_quarantine(quality.triage(pages, "search").filter(~F.col("outcome").isin("ok", "empty")),
                              f"{out}/quarantine")
     return spark.read.parquet(f"{out}/snapshots").select(

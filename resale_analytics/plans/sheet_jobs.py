@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resale_analytics.functions.numeric import cents_to_euros
 from resale_analytics.operators import pricing, sheets
 from resale_analytics.session import fresh_output_dir
 from resale_analytics.sources import csv_io
@@ -13,7 +12,7 @@ from resale_analytics.sources.tables import read_table
 
 EXPORT_COLUMNS = ["product_id", "article_id", "product_url", "article_url", "domain", "price_eur", "state", "type",
                   "sub_category", "photos_count", "first_photo"]
-ARTICLE_FILE_COLUMNS = [c for c in sheets.ARTICLE_COLUMNS]
+ARTICLE_FILE_COLUMNS = sheets.ARTICLE_COLUMNS
 
 
 def exported_articles(pages: DataFrame, registry: DataFrame, strict: bool = False) -> DataFrame:
@@ -122,6 +121,3 @@ def article_url_list(spark: SparkSession, base: str) -> DataFrame:
     products = sheets.sheet_products(read_table(spark, base, "sheet_pages"), page_columns=["run_id", "offset"])
     return sheets.article_url_list(products)
 
-
-def price_list_cents(price_list: DataFrame) -> DataFrame:
-    return price_list.select("id", *[cents_to_euros(F.col(c)).alias(c) for c in pricing.PRICE_COLUMNS])
