@@ -82,11 +82,10 @@ def trimmed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def page_item_ids(pages: DataFrame) -> DataFrame:
-    """``(run_id, page_seq, id)`` of every item of every usable page (small rows only)."""
-    c = classify_catalog_pages(pages).filter("usable")
-    return (c.select(*PAGE_KEY, *PAIR, F.explode(J.array_of(F.col("doc"), "$.items")).alias("item"))
-            .select(*PAGE_KEY, *PAIR, J.get(F.col("item"), "$.id", "bigint").alias("id"))
-            .filter(F.col("id").isNotNull()).dropDuplicates([*PAGE_KEY, "id"]))
+    """``(run_id, page_seq, brand_id, category_id, id)`` of every item of every usable page
+    (small rows only).  Repeated landings are kept: callers take minima over these rows."""
+    return (fact_items(page_facts(pages).filter(~F.col("failed")))
+            .select(*PAGE_KEY, *PAIR, "id").filter(F.col("id").isNotNull()))
 
 
 def initial_cursors(cursors: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | No
     runs = run_summary(summary)
     trimmed = trimmed_pages(summary, runs)
     items = fact_items(facts.join(trimmed.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
-    ids = items.filter(F.col("id").isNotNull()).select(*PAGE_KEY, *PAIR, "id").dropDuplicates([*PAGE_KEY, "id"])
+    ids = items.filter(F.col("id").isNotNull()).select(*PAGE_KEY, *PAIR, "id")
     start = initial_cursors(cursors).select(*PAIR, F.col("last_seen_item_id").alias("cursor_value"))
     firsts = runs.filter("page1_kept").select(*PAIR, F.col("page1_first_id").alias("cursor_value"))
     candidates = start.unionByName(firsts).filter(F.col("cursor_value").isNotNull()).distinct()
