@@ -72,17 +72,6 @@ def field_expr(item: Column, keys: tuple[str, ...], conversion: str) -> Column:
     return J.get(item, p, conversion)
 
 
-def classify_catalog_pages(pages: DataFrame) -> DataFrame:
-    """Adds ``doc`` (parsed payload), ``usable`` (status 200 and a JSON object) and
-    ``item_count`` (length of ``items``; 0 when absent or null, null when unusable)."""
-    doc = J.parse(F.col("payload"))
-    usable = (F.col("status") == 200) & J.json_object(F.col("payload"), doc)
-    items = J.array_of(doc, "$.items")
-    return (pages.withColumn("doc", doc)
-            .withColumn("usable", F.coalesce(usable, F.lit(False)))
-            .withColumn("item_count", F.when(F.col("usable"), F.coalesce(F.size(items), F.lit(0)))))
-
-
 def catalog_items(pages: DataFrame) -> DataFrame:
     """One row per item of every usable page: provenance, ``pos`` and the item as VARIANT.
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
-from resale_analytics.operators.catalog import classify_catalog_pages
 
 PAIR = ["brand_id", "category_id"]
 # Characters of a failed page's body kept for the quarantine.
@@ -81,13 +80,6 @@ def trimmed_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
             .filter(F.col("stop_seq").isNull() | (F.col("page_seq") < F.col("stop_seq"))).drop("stop_seq"))
 
 
-def page_item_ids(pages: DataFrame) -> DataFrame:
-    """``(run_id, page_seq, brand_id, category_id, id)`` of every item of every usable page
-    (small rows only).  Repeated landings are kept: callers take minima over these rows."""
-    return (fact_items(page_facts(pages).filter(~F.col("failed")))
-            .select(*PAGE_KEY, *PAIR, "id").filter(F.col("id").isNotNull()))
-
-
 def initial_cursors(cursors: DataFrame) -> DataFrame:
     return cursors.select(*PAIR, "last_seen_item_id", "updated_at").dropDuplicates(PAIR)
 
@@ -174,15 +166,15 @@ def final_cursor_table(cursors: DataFrame, final: DataFrame) -> DataFrame:
 
 def delta_pages(pages: DataFrame, cursors: DataFrame, max_pages: int = 10) -> DataFrame:
     """Pages of each run up to and including the first holding the stored cursor (the cursor
-    is not carried between runs here); no cursor or no hit keeps every page."""
-    c = classify_catalog_pages(pages).filter(F.col("usable") & F.col("page_seq").between(1, max_pages))
-    page_rows = c.select(*PAGE_KEY, *PAIR).dropDuplicates(PAGE_KEY)
-    ids = page_item_ids(pages).filter(F.col("page_seq").between(1, max_pages))
+    is not carried between runs here); no cursor or no hit keeps every page.  One parse per
+    page: page rows and item ids both come from the page facts."""
+    facts = page_facts(pages).filter(~F.col("failed") & F.col("page_seq").between(1, max_pages))
+    ids = fact_items(facts).select(*PAGE_KEY, *PAIR, "id").filter(F.col("id").isNotNull())
     cur = initial_cursors(cursors).filter(F.col("last_seen_item_id").isNotNull())
     hit_pages = (ids.join(cur, [ids.brand_id == cur.brand_id, ids.category_id == cur.category_id,
                                 ids.id == cur.last_seen_item_id], "left_semi")
                  .groupBy("run_id").agg(F.min("page_seq").alias("hit_seq")))
-    return (page_rows.join(hit_pages, "run_id", "left")
+    return (facts.select(*PAGE_KEY, *PAIR).join(hit_pages, "run_id", "left")
             .filter(F.col("hit_seq").isNull() | (F.col("page_seq") <= F.col("hit_seq")))
             .select(*PAGE_KEY, *PAIR, F.coalesce(F.col("page_seq") == F.col("hit_seq"), F.lit(False)).alias("hit")))
 
