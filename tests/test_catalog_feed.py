@@ -82,3 +82,13 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     many = sorted(tuple(r) for r in listings.last_position(
         catalog.catalog_listings(pages.repartition(7), ["id"])).collect())
     assert one == many
+
+
+def test_brand_category_filter_keeps_only_chosen_keys(spark):
+    pages = catalog_pages(spark, [catalog_page(1, 1, json.dumps({"items": [{"id": 1}, {"id": 2}]}), brand=7, category=1),
+                                  catalog_page(2, 1, json.dumps({"items": [{"id": 3}]}), brand=7, category=2),
+                                  catalog_page(3, 1, json.dumps({"items": [{"id": 4}]}), brand=8, category=1)])
+    brands = spark.createDataFrame([(7,), (None,)], "brand_id bigint")
+    cats = spark.createDataFrame([(1,), (1,), (None,)], "category_id bigint")
+    out = catalog.filter_brand_category(catalog.catalog_listings(pages, ["id"]), brands, cats)
+    assert sorted(r.id for r in out.collect()) == [1, 2]
