@@ -3,7 +3,8 @@
 Each batch stages its new pages, recomputes the daily snapshots of the brands it touched
 from their staged pages, and writes them partitioned by brand and date with dynamic
 partition overwrite: a later same-day run replaces that day's snapshot and other dates
-stay as they are.  Staging keeps one copy of each landed row (stateful de-duplication on
+stay as they are.  A date that loses its last run (a late page moved the run to an earlier
+day) is overwritten with a placeholder row that readers skip.  Staging keeps one copy of each landed row (stateful de-duplication on
 all columns, the payload represented by its digest).
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.operators.common import payload_digest
+from resale_analytics.session import folder_exists
 from resale_analytics.sources import snapshots
 from resale_analytics.streaming.common import run_available, stream_table, write_batch
 
@@ -29,12 +31,27 @@ def run_daily_snapshots(spark: SparkSession, source: str, out_dir: str, max_file
         staged = spark.read.parquet(paths["staged"]).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = spark.read.parquet(f"{paths['staged']}/batch_id={batch_id}").select("brand_id").distinct()
         rows = snapshots.daily_snapshot_rows(staged.join(touched, "brand_id", "left_semi"))
-        snapshots.write_dated(rows, paths["snapshots"])
+        snapshots.write_dated(rows.unionByName(_emptied_dates(spark, paths["snapshots"], touched, rows)),
+                              paths["snapshots"])
 
     run_available(pages, handle, paths["checkpoint"])
     return paths
 
 
+def _emptied_dates(spark: SparkSession, folder: str, touched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Placeholder rows (``pos`` null) for written (brand, date) snapshots of touched brands
+    that no run occupies any more, e.g. after a late page moved a run to an earlier day; the
+    dynamic overwrite then replaces the stale copy and readers skip the placeholder."""
+    placeholder = rows.limit(0)
+    if not folder_exists(spark, folder):
+        return placeholder
+    written = spark.read.parquet(folder).select("brand_id", "snapshot_date").distinct().join(touched, "brand_id",
+                                                                                              "left_semi")
+    stale = written.join(rows.select("brand_id", "snapshot_date").distinct(), ["brand_id", "snapshot_date"], "left_anti")
+    cols = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c not in ("brand_id", "snapshot_date")}
+    return stale.select("brand_id", "snapshot_date", *[v.alias(k) for k, v in cols.items()]).select(*rows.columns)
+
+
 def read_snapshots(spark: SparkSession, paths: dict) -> DataFrame:
-    return spark.read.parquet(paths["snapshots"]).select("brand_id", "snapshot_date", "run_id", "captured_at", "pos",
+    return spark.read.parquet(paths["snapshots"]).filter(F.col("pos").isNotNull()).select("brand_id", "snapshot_date", "run_id", "captured_at", "pos",
                                                          "item_id")

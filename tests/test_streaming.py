@@ -106,3 +106,17 @@ def test_streams_equal_batch_jobs_on_landed_sample(spark, sf001):
     assert rows(stream_jobs.stream_condition_grading(spark, sf001)) == rows(grade_pages(pages.drop("fetch_count")))
     assert rows(stream_jobs.stream_daily_snapshots(spark, sf001)) == rows(
         snap.daily_snapshot_rows(search_jobs._pages(spark, sf001)))
+
+
+def test_daily_snapshot_follows_a_run_moved_by_a_late_page(spark, scratch):
+    day = 60 * 24
+    pages = search_pages(spark, [search_page(1, 1, [{"id": 1}], minute=day + 10),
+                                 search_page(1, 0, [{"id": 2}], minute=10)])
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    land(pages, src, ["page = 1"])
+    snapshots.run_daily_snapshots(spark, src, out, max_files_per_trigger=1)
+    land(pages, src, ["page = 0"])
+    paths = snapshots.run_daily_snapshots(spark, src, out, max_files_per_trigger=1)
+    got = rows(snapshots.read_snapshots(spark, paths).select("snapshot_date", "run_id", "item_id"))
+    want = rows(snap.daily_snapshot_rows(pages).select("snapshot_date", "run_id", "item_id"))
+    assert got == want and len({r[0] for r in got}) == 1
