@@ -13,8 +13,8 @@ from resale_analytics.sources import snapshots
 from resale_analytics.sources.tables import read_table
 
 # The brand whose listings feed the single-brand reports (taxonomy match, search page).
-REFERENCE_BRAND_ID = 2171
-REFERENCE_BRAND_LINK = "/maison-orsel/"
+DEFAULT_BRAND_ID = 2171
+DEFAULT_BRAND_LINK = "/maison-orsel/"
 # Page served by the search-page report: 0-based page 1, i.e. ranks 61 to 120.
 SERVED_PAGE = 1
 
@@ -60,7 +60,7 @@ def photo_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_page(spark: SparkSession, base: str) -> DataFrame:
-    return search.search_page(_pages(spark, base), REFERENCE_BRAND_ID, page=SERVED_PAGE)
+    return search.search_page(_pages(spark, base), DEFAULT_BRAND_ID, page=SERVED_PAGE)
 
 
 def raw_listings(pages: DataFrame, page_columns: list[str]) -> DataFrame:
@@ -86,7 +86,7 @@ def attach_taxonomy_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_taxonomy_path(spark: SparkSession, base: str) -> DataFrame:
-    pages = _pages(spark, base).filter((F.col("brand_id") == REFERENCE_BRAND_ID) & (F.col("link") == REFERENCE_BRAND_LINK))
+    pages = _pages(spark, base).filter((F.col("brand_id") == DEFAULT_BRAND_ID) & (F.col("link") == DEFAULT_BRAND_LINK))
     listings = search.search_listings(pages, {"_x": lambda item: F.lit(1)})
     matched = search.filter_taxonomy_path(listings, read_table(spark, base, "search_taxonomy"))
     return matched.select("taxonomy_pos", "l.run_id", "l.captured_at", "l.pos")

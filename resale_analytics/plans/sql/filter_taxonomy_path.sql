@@ -1,4 +1,4 @@
--- Taxonomy rows matched to the reference brand's listings by universe, level 0 and the given lower levels.
+-- Taxonomy rows matched to the listings of brand 2171 (link /maison-orsel/) by universe, level 0 and the given lower levels.
 WITH pages AS (SELECT DISTINCT * FROM search_pages WHERE brand_id = 2171 AND link = '/maison-orsel/'),
 ok AS (SELECT * FROM pages WHERE status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
        AND json_type(payload, '$.items') = 'ARRAY'),
