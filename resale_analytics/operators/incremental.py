@@ -125,13 +125,15 @@ def carry_cursors(runs: DataFrame, hits: DataFrame, cursors: DataFrame) -> tuple
     return per_run, final
 
 
-def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | None = None) -> dict[str, DataFrame]:
+def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | None = None,
+                     materialize=None) -> dict[str, DataFrame]:
     """Delta collection over every landed run.
 
     Returns ``pages`` (page summaries), ``runs`` (run summaries with cursor in force and hit),
     ``kept_pages`` (page keys whose items are collected), ``items`` (item rows of kept pages)
     and ``cursors`` (final per pair).  ``facts`` may be passed in when the caller has already
-    materialised :func:`page_facts`.
+    materialised :func:`page_facts`; ``materialize`` (for example a checkpoint) is applied to
+    the small per-run fold result, which every output depends on.
     """
     facts = page_facts(pages) if facts is None else facts
     summary = facts.drop("entries", "body_head")
@@ -146,6 +148,8 @@ def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | No
                                   ids.id == candidates.cursor_value])
             .groupBy("run_id", "cursor_value").agg(F.min("page_seq").alias("hit_seq")))
     per_run, final = carry_cursors(runs, hits, cursors)
+    if materialize is not None:
+        per_run, final = materialize(per_run), materialize(final)
     runs_out = runs.join(per_run, "run_id", "left")
     kept = (trimmed.join(per_run.select("run_id", "hit_seq"), "run_id")
             .filter(F.col("hit_seq").isNull() | (F.col("page_seq") <= F.col("hit_seq")))

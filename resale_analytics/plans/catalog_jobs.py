@@ -172,7 +172,8 @@ def trim_page_run(spark: SparkSession, base: str) -> DataFrame:
 def delta_outputs(spark: SparkSession, base: str) -> tuple[dict[str, DataFrame], DataFrame]:
     pages = _pages(spark, base)
     facts = checkpoint_frame(spark, incremental.page_facts(pages))
-    result = incremental.delta_collection(pages, read_table(spark, base, "catalog_cursors"), facts)
+    result = incremental.delta_collection(pages, read_table(spark, base, "catalog_cursors"), facts,
+                                          materialize=lambda df: checkpoint_frame(spark, df))
     return result, pages
 
 
@@ -194,7 +195,7 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     """
     spark = pages.sparkSession
     facts = checkpoint_frame(spark, incremental.page_facts(pages))
-    result = incremental.delta_collection(pages, cursors, facts)
+    result = incremental.delta_collection(pages, cursors, facts, materialize=lambda df: checkpoint_frame(spark, df))
     rows = delta_listing_rows(result["items"], taxonomy)
     paths = {"listings": f"{out_dir}/listings", "cursors": f"{out_dir}/cursors",
              "quarantine": f"{out_dir}/quarantine"}

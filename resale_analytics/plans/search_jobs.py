@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from resale_analytics.functions import json_values as J
 from resale_analytics.operators import flatten, grading, quality, search
 from resale_analytics.operators.common import bounded_broadcast
-from resale_analytics.session import fresh_output_dir
+from resale_analytics.session import checkpoint_frame, fresh_output_dir
 from resale_analytics.sources import snapshots
 from resale_analytics.sources.tables import read_table
 
@@ -176,4 +176,6 @@ def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.snapshot_diff(snapshots.daily_snapshot_rows(_pages(spark, base), with_price=True))
+    rows = snapshots.daily_snapshot_rows(_pages(spark, base), with_price=True).select(
+        "brand_id", "snapshot_date", "captured_at", "pos", "item_id", "price_cents")
+    return snapshots.snapshot_diff(checkpoint_frame(spark, rows))

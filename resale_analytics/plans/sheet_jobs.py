@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.operators import pricing, sheets
-from resale_analytics.session import fresh_output_dir
+from resale_analytics.session import checkpoint_frame, fresh_output_dir
 from resale_analytics.sources import csv_io
 from resale_analytics.sources.tables import read_table
 
@@ -50,7 +50,9 @@ def price_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, base: str) -> DataFrame:
-    return pricing.join_prices(export_articles(spark, base), read_table(spark, base, "price_list"), keep_cents=True)
+    """Articles joined to list prices, materialised once: the reports read it several times."""
+    joined = pricing.join_prices(export_articles(spark, base), read_table(spark, base, "price_list"), keep_cents=True)
+    return checkpoint_frame(spark, joined)
 
 
 def join_prices(spark: SparkSession, base: str) -> DataFrame:
