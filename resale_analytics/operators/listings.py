@@ -187,3 +187,20 @@ def collection_summary(pages: DataFrame, listings: DataFrame, taxonomy: DataFram
     return detail.select("brand_id", "category_id", "items", "pages", "runs", "has_data").unionByName(subtotal).select(
         "brand_id", "category_id", F.col("items").cast("bigint"), F.col("pages").cast("bigint"),
         F.col("runs").cast("bigint"), "has_data")
+
+
+def seller_concentration(listings: DataFrame, top: int = 10) -> DataFrame:
+    """Share of each brand's distinct listings offered by its ``top`` largest sellers.
+
+    Counts per (brand, seller) aggregate map-side; the per-brand ranking keeps only ``top``
+    sellers per partition before the shuffle (a window group limit), so a brand with very many
+    sellers never sends them all to one task."""
+    per_seller = (listings.filter(F.col("id").isNotNull() & F.col("user_id").isNotNull())
+                  .select("brand_id", "user_id", "id").distinct()
+                  .groupBy("brand_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("brand_id").orderBy(F.col("n").desc(), F.col("user_id"))
+    leaders = (per_seller.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top)
+               .groupBy("brand_id").agg(F.sum("n").alias("top_listings")))
+    totals = per_seller.groupBy("brand_id").agg(F.sum("n").alias("listings"), F.count(F.lit(1)).alias("sellers"))
+    return totals.join(leaders, "brand_id").select(
+        "brand_id", "sellers", "listings", "top_listings", (F.col("top_listings") / F.col("listings")).alias("top_share"))

@@ -127,6 +127,11 @@ def brand_price_index_weekly(spark: SparkSession, base: str) -> DataFrame:
         _listings_with_copies(spark, base, ["id", "price_amount", "price_currency"]))
 
 
+def seller_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each brand's catalog supply its ten largest sellers hold."""
+    return listings.seller_concentration(_listings_with_copies(spark, base, ["id", "user_id"]))
+
+
 def top_per_category(spark: SparkSession, base: str) -> DataFrame:
     return listings.top_per_category(_listings_with_copies(spark, base, ["id"]))
 

@@ -389,3 +389,23 @@ def test_delta_savings(spark, data_dir, sample):
     got = {(r.brand_id, r.category_id): (r.runs, r.hits, r.landed_pages, r.kept_pages, r.final_cursor)
            for r in catalog_jobs.delta_savings(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_seller_concentration(spark, data_dir, sample):
+    from resale_analytics.operators import catalog
+    base = f"{data_dir}/{sample}"
+    rows = catalog.flatten_catalog_items(read_table(spark, base, "catalog_pages")).collect()
+    per = {}
+    for r in rows:
+        if r.id is not None and r.user_id is not None:
+            per.setdefault(r.brand_id, {}).setdefault(r.user_id, set()).add(r.id)
+    want = {}
+    for brand, sellers in per.items():
+        counts = sorted(((len(ids), u) for u, ids in sellers.items()), key=lambda x: (-x[0], x[1]))
+        total = sum(c for c, _ in counts)
+        top = sum(c for c, _ in counts[:10])
+        want[brand] = (len(counts), total, top, top / total)
+    got = {r.brand_id: (r.sellers, r.listings, r.top_listings, r.top_share)
+           for r in catalog_jobs.seller_concentration(spark, base).collect()}
+    assert got == want
