@@ -409,3 +409,26 @@ def test_seller_concentration(spark, data_dir, sample):
     got = {r.brand_id: (r.sellers, r.listings, r.top_listings, r.top_share)
            for r in catalog_jobs.seller_concentration(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_price_summary_and_sparse_matrix(spark, data_dir, sample):
+    from resale_analytics.plans import sheet_jobs
+    base = f"{data_dir}/{sample}"
+    arts = bf.sheet_export(read_table(spark, base, "sheet_pages").collect(), read_table(spark, base, "brand_registry").collect())
+    groups = {}
+    for a in arts:
+        if a["sub_category"] is not None:
+            groups.setdefault(a["sub_category"], []).append(a["price_eur"])
+    got = {r.sub_category: tuple(r)[1:] for r in sheet_jobs.price_summary(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        lo, hi, avg, n = got[k]
+        assert n == len(v) and lo == round(min(v), 2) and hi == round(max(v), 2)
+        assert abs(avg - sum(v) / len(v)) <= 0.0050001
+    dense = [e for e in bf.condition_matrix(arts, read_table(spark, base, "price_list").collect())
+             if e[3] or e[5] or e[7]]
+    sparse = [tuple(r) for r in sheet_jobs.condition_price_matrix(spark, base).collect()]
+    assert sorted(s[:2] for s in sparse) == sorted(e[:2] for e in dense)
+    ordered = [(r.type, r.condition) for r in sheet_jobs.order_by_condition(spark, base).orderBy("ord").collect()]
+    assert ordered == [e[:2] for e in bf.condition_matrix(arts, read_table(spark, base, "price_list").collect())]
