@@ -432,3 +432,14 @@ def test_price_summary_and_sparse_matrix(spark, data_dir, sample):
     assert sorted(s[:2] for s in sparse) == sorted(e[:2] for e in dense)
     ordered = [(r.type, r.condition) for r in sheet_jobs.order_by_condition(spark, base).orderBy("ord").collect()]
     assert ordered == [e[:2] for e in bf.condition_matrix(arts, read_table(spark, base, "price_list").collect())]
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_export_csv_reads_back_the_export(spark, data_dir, sample):
+    from resale_analytics.plans import io_jobs
+    base = f"{data_dir}/{sample}"
+    arts = bf.sheet_export(read_table(spark, base, "sheet_pages").collect(), read_table(spark, base, "brand_registry").collect())
+    cols = ["product_id", "article_id", "article_title", "price_eur", "state", "description"]
+    want = sorted((tuple(None if a[c] == "" else a[c] for c in cols) for a in arts), key=repr)
+    got = sorted((tuple(r) for r in io_jobs.export_csv(spark, base).collect()), key=repr)
+    assert got == want
