@@ -36,7 +36,13 @@ def _listings_with_copies(spark: SparkSession, base: str, columns: list[str]) ->
 def write_listing_table(listing_rows: DataFrame, path: str) -> DataFrame:
     """Write the typed listing table, partitioned by brand, and read it back."""
     listing_rows.write.mode("errorifexists").partitionBy("brand_id").parquet(path)
-    return listing_rows.sparkSession.read.parquet(path)
+    return read_by_brand(listing_rows.sparkSession, path)
+
+
+def read_by_brand(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by brand, with the brand id back as BIGINT (partition discovery
+    would infer a narrower type from the folder names)."""
+    return spark.read.parquet(path).withColumn("brand_id", F.col("brand_id").cast("bigint"))
 
 
 def flatten_catalog_items(spark: SparkSession, base: str) -> DataFrame:
@@ -228,7 +234,7 @@ def catalog_delta_collection(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_output_dir(spark, "catalog_delta_collection")
     paths = run_catalog_delta_collection(_pages(spark, base), read_table(spark, base, "catalog_cursors"),
                                          read_table(spark, base, "catalog_taxonomy"), out)
-    return spark.read.parquet(paths["listings"]).select(
+    return read_by_brand(spark, paths["listings"]).select(
         "run_id", "brand_id", "category_id", "page_seq", "pos", "item_id", "title", "category_name")
 
 
@@ -291,7 +297,7 @@ def catalog_full_sweep(spark: SparkSession, base: str) -> DataFrame:
     rows = full_sweep_rows(_pages(spark, base), read_table(spark, base, "catalog_taxonomy"))
     out = fresh_output_dir(spark, "catalog_full_sweep")
     path = run_catalog_full_sweep(rows, out, categories_per_commit=8)
-    return spark.read.parquet(path).select("brand_id", "category_id", "taxonomy_pos", "category_name", "run_id",
+    return read_by_brand(spark, path).select("brand_id", "category_id", "taxonomy_pos", "category_name", "run_id",
                                            "page_seq", "pos", "item_id")
 
 

@@ -159,7 +159,7 @@ def search_category_sweep(spark: SparkSession, base: str) -> DataFrame:
     snapshots.write_dated(rows, f"{out}/snapshots")
     quality.write_quarantine(quality.triage(pages, "search").filter(~F.col("outcome").isin("ok", "empty")),
                              f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/snapshots").select(
+    return snapshots.read_partitioned(spark, f"{out}/snapshots").select(
         "run_id", "brand_id", "captured_at", "pos", "fields", "sub_category", "parent_category", "snapshot_date")
 
 
@@ -168,7 +168,7 @@ def write_snapshot(spark: SparkSession, base: str) -> DataFrame:
     rows = snapshots.full_snapshot_rows(pages)
     out = fresh_output_dir(spark, "search_full_snapshot")
     snapshots.write_full(rows, out)
-    return spark.read.parquet(out).select("brand_id", "run_id", "captured_at", "pos", "item_id")
+    return snapshots.read_partitioned(spark, out).select("brand_id", "run_id", "captured_at", "pos", "item_id")
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame:

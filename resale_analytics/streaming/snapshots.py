@@ -53,5 +53,5 @@ def _emptied_dates(spark: SparkSession, folder: str, touched: DataFrame, rows: D
 
 
 def read_snapshots(spark: SparkSession, paths: dict) -> DataFrame:
-    return spark.read.parquet(paths["snapshots"]).filter(F.col("pos").isNotNull()).select("brand_id", "snapshot_date", "run_id", "captured_at", "pos",
+    return snapshots.read_partitioned(spark, paths["snapshots"]).filter(F.col("pos").isNotNull()).select("brand_id", "snapshot_date", "run_id", "captured_at", "pos",
                                                          "item_id")

@@ -90,3 +90,9 @@ def test_read_landed_files_recovers_path_fields(spark, scratch):
     assert (first.brand_id, first.category_id, first.page, first.payload) == (7391, 3661, 1, files[first.file_path])
     assert first.captured_at == dt.datetime(2026, 1, 10, 19, 27, 52)
     assert rows["12/40/badstamp_p3.json"].captured_at is None and rows["12/40/badstamp_p3.json"].page == 3
+
+
+def test_brand_partitioned_read_backs_keep_bigint_ids(spark, sf001):
+    from resale_analytics.plans import search_jobs
+    assert dict(catalog_jobs.catalog_full_sweep(spark, sf001).dtypes)["brand_id"] == "bigint"
+    assert dict(search_jobs.write_snapshot(spark, sf001).dtypes)["brand_id"] == "bigint"
