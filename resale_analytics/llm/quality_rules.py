@@ -23,8 +23,8 @@ WINDOW = 5
 SHARES = {
     "symbols": ("n_symbols", "word_chars", 0.05),
     "capitals": ("n_capitals", "word_chars", 0.25),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.25),
-    "repeated_words": ("n_repeat_words", "n_words", 0.10),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.40),
+    "repeated_words": ("n_repeat_words", "n_words", 0.20),
 }
 #: A share fails beyond median + FENCE * (upper quartile - median); a kind needs MIN_KIND documents.
 FENCE, MIN_KIND = 8.0, 200
