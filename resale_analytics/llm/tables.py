@@ -25,7 +25,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_output_dir(spark, job)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
