@@ -74,8 +74,9 @@ def _stretches(values: np.ndarray, offsets: np.ndarray, up: np.ndarray, back: np
     return starts, counts, name[starts], scrambled((sums[ends] - sums[starts]) * back[starts] + counts.astype(np.uint64))
 
 
-def shard_of(name: np.ndarray, shards: int) -> np.ndarray:
-    return ((name >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+def by_shard(name: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of a name, then the name's lower half."""
+    return (((name >> np.uint64(32)) % np.uint64(shards)) << np.uint64(32)) | (name & np.uint64(0xFFFFFFFF))
 
 
 def numbers(column: pa.ChunkedArray, row: int, kind: type) -> np.ndarray:
@@ -97,18 +98,17 @@ def packed(docs: DataFrame, shards: int) -> DataFrame:
         number, held, size, squeeze = TaskContext.get().partitionId() << 32, [], 0, zstandard.ZstdCompressor(level=5)
 
         def flush() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
+            rows = pa.Table.from_batches(held).sort_by("doc_id").combine_chunks()  # null ids last
             data, offsets = text_bytes(rows.column(1).combine_chunks())
             starts, _, name, _ = stretches(data, offsets)
-            document = np.searchsorted(offsets, starts, side="right")
-            order = np.lexsort((document, name))
-            name, document = name[order], document[order]
-            first = np.r_[True, name[1:] != name[:-1]][:len(name)]
-            last = np.r_[name[1:] != name[:-1], True][:len(name)]
-            several = document[first] != document[last]
+            name = by_shard(name, shards)
+            order = np.argsort(name)
+            name, document = name[order], np.searchsorted(offsets, starts, side="right")[order]
+            first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]][:len(name)])
+            several = np.minimum.reduceat(document, first) < np.maximum.reduceat(document, first) if len(first) else np.zeros(0, bool)
             listed = np.repeat(name[first], 1 + several)
-            shard = shard_of(listed, shards)
-            names = [listed[shard == s].astype(np.uint32).tobytes() for s in range(shards)]
+            cuts = np.searchsorted(listed, np.arange(shards + 1, dtype=np.uint64) << np.uint64(32))
+            names = [listed[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             ids = rows.column(0).fill_null(LAST).to_numpy()
             return pa.RecordBatch.from_pydict({"pack": pa.array([number], pa.int64()), "ids": [ids.tobytes()], "offsets": [offsets.tobytes()],
                                                "body": [squeeze.compress(data.tobytes())], "names": pa.array([names], pa.list_(pa.binary()))})
@@ -131,7 +131,8 @@ def shared_names(rows: pa.Table) -> pa.Table:
     lists = [numbers(rows["names"], i, np.uint32) for i in range(rows.num_rows)]
     every = np.sort(np.concatenate(lists))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    kept = [np.unique(x[np.isin(x, shared)]).tobytes() for x in lists]
+    places = [np.minimum(np.searchsorted(shared, x), max(0, len(shared) - 1)) for x in lists]
+    kept = [np.unique(x[shared[at] == x]).tobytes() if len(shared) else b"" for x, at in zip(lists, places)]
     return pa.table({"pack": rows["pack"], "shard": rows["shard"], "names": pa.array(kept, pa.binary())}).filter(pa.array([len(k) > 0 for k in kept]))
 
 
@@ -164,8 +165,8 @@ def match(rows: pa.Table) -> pa.Table:
     document.
     """
     hashes, counts, documents = (np.concatenate([numbers(rows[c], i, k) for i in range(rows.num_rows)])
-                                 for c, k in (("hashes", np.uint64), ("counts", np.int64), ("documents", np.int64)))
-    unpack = zstandard.ZstdDecompressor()
+                                 for c, k in (("hashes", np.uint64), ("counts", np.uint8), ("documents", np.int64)))
+    counts, unpack = counts.astype(np.int64), zstandard.ZstdDecompressor()
     text = np.concatenate([np.frombuffer(unpack.decompress(b.as_py()), np.uint8) for b in rows["body"]])
     lengths = counts + LENGTH - 1
     starts = np.cumsum(lengths) - lengths
@@ -198,7 +199,7 @@ def match(rows: pa.Table) -> pa.Table:
     run_of = np.searchsorted(runs, np.r_[begins, len(value)])
     out, row = [], 0
     for i in range(rows.num_rows):
-        own = same[row:row + len(numbers(rows["counts"], i, np.int64))]
+        own = same[row:row + len(numbers(rows["counts"], i, np.uint8))]
         row += len(own)
         n = np.diff(run_of)[own]
         pick = np.repeat(run_of[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -255,16 +256,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if names.num_rows:
             ids, offsets, data = opened(pack)
             starts, counts, name, hashes = stretches(data, offsets)
-            document, shard = ids[np.searchsorted(offsets, starts, side="right") - 1], shard_of(name, shards)
-            order = np.lexsort((document, hashes))
-            order = order[np.r_[True, hashes[order][1:] != hashes[order][:-1]]]  # the smallest document of each
-            for i in range(names.num_rows):
-                s = names["shard"][i].as_py()
-                use = order[shard[order] == s]
-                use = use[np.isin(name[use].astype(np.uint32), numbers(names["names"], i, np.uint32))]
-                body = gather(data, starts[use], counts[use] + LENGTH - 1)
-                out.append({"shard": s, "pack": pack["pack"][0].as_py(), "hashes": hashes[use].tobytes(), "counts": counts[use].tobytes(),
-                            "documents": document[use].tobytes(), "body": zstandard.compress(body.tobytes())})
+            shard = names["shard"].to_numpy().astype(np.uint64)
+            lists = [numbers(names["names"], i, np.uint32).astype(np.uint64) | (shard[i] << np.uint64(32)) for i in range(names.num_rows)]
+            name = by_shard(name, shards)
+            use = np.flatnonzero(KeyTable(np.concatenate(lists)).find(name) >= 0)
+            # Texts lie in ascending order of their ids, so the first of equal stretches has the smallest.
+            use = use[np.sort(np.unique(hashes[use], return_index=True)[1])]
+            use = use[np.argsort(name[use] >> np.uint64(32), kind="stable")]
+            cuts = np.searchsorted(name[use] >> np.uint64(32), np.r_[np.sort(shard), np.uint64(shards)])
+            for s, a, b in zip(np.sort(shard), cuts[:-1], cuts[1:]):
+                at = use[a:b]
+                body, document = gather(data, starts[at], counts[at] + LENGTH - 1), ids[np.searchsorted(offsets, starts[at], side="right") - 1]
+                out.append({"shard": int(s), "pack": pack["pack"][0].as_py(), "hashes": hashes[at].tobytes(), "counts": counts[at].astype(np.uint8).tobytes(),
+                            "documents": document.tobytes(), "body": zstandard.compress(body.tobytes(), 5)})
         kinds = [("shard", pa.int32()), ("pack", pa.int64()), *((c, pa.binary()) for c in ("hashes", "counts", "documents", "body"))]
         return pa.Table.from_pylist(out, pa.schema(kinds))
 
