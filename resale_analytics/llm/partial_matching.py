@@ -23,13 +23,13 @@ from resale_analytics.llm.tables import read_table, written
 from resale_analytics.llm.text_arrays import LOWER, find_words, text_bytes, word_hashes
 
 #: Text in a pack, and in the pieces that a task works on.
-PACK_BYTES, PIECE_BYTES = 24 << 20, 2 << 20
+PACK_BYTES, PIECE_BYTES = 48 << 20, 2 << 20
 DOCUMENT, WORD, GRAM = 0, 1, 2
 #: Stands for the end of a document among the words.
 END_WORD = 0
 #: Byte values that can follow a context: all of UTF-8's and the end.
 SYMBOLS = 255
-ROWS = "pack long, kind int, key long, n long, text string"
+ROWS = "pack long, kind int, key long, n long, body binary"
 
 
 def pieces(ids: pa.Array, texts: pa.Array, flags: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
@@ -54,6 +54,15 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return hashes, starts, *grams(data, offsets, lower=False)
 
 
+def closed(ids: pa.Array, texts: pa.Array, held_out: pa.Array) -> bytes:
+    """Rows as one compressed value."""
+    rows = pa.RecordBatch.from_arrays([ids, texts, held_out], names=["id", "text", "held_out"])
+    with pa.BufferOutputStream() as out:
+        with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(rows)
+        return out.getvalue().to_pybytes()
+
+
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their summed counts."""
     keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
@@ -61,22 +70,24 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The documents (``key`` holds the id, ``n`` whether held out) and, per pack, its distinct words and
-    grams with their counts in the training documents."""
+    """Per pack its documents, in compressed pieces, and its distinct words and grams with their counts
+    in the training documents."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, found = TaskContext.get().partitionId() << 32, 0, {WORD: [], GRAM: []}
 
-        def rows(kind: int, keys: pa.Array, n: pa.Array, text: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
             for a in range(0, len(keys), 100_000):
-                k = keys.slice(a, 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), number)), pa.array(np.full(len(k), kind, np.int32)), k, n.slice(a, 100_000),
-                                                  pa.nulls(len(k), pa.string()) if text is None else text.slice(a, 100_000)], names=["pack", "kind", "key", "n", "text"])
+                k = keys[a:a + 100_000]
+                yield row_batch(kind, k.view(np.int64), n[a:a + 100_000], pa.nulls(len(k), pa.binary()))
+
+        def row_batch(kind: int, keys: np.ndarray, n: np.ndarray, body: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number)), pa.array(np.full(len(keys), kind, np.int32)),
+                                               pa.array(keys), pa.array(n), body], names=["pack", "kind", "key", "n", "body"])
 
         def flush() -> Iterator[pa.RecordBatch]:
             for kind, parts in found.items():
                 if parts:
-                    keys, n = merged(parts)
-                    yield from rows(kind, pa.array(keys.view(np.int64)), pa.array(n))
+                    yield from rows(kind, *merged(parts))
 
         for batch in batches:
             for ids, texts, held_out in pieces(*batch.columns):
@@ -89,7 +100,7 @@ def packed(docs: DataFrame) -> DataFrame:
                     found[kind] += [(keys, n), (others, np.zeros(len(others), np.int64))]
                     if len(found[kind]) >= 16:
                         found[kind] = [merged(found[kind])]
-                yield from rows(DOCUMENT, ids, pa.array((~train).astype(np.int64)), texts.fill_null(""))
+                yield row_batch(DOCUMENT, np.zeros(1, np.int64), np.array([len(ids)]), pa.array([closed(ids, texts, held_out)], pa.binary()))
                 size += len(contexts)
                 if size >= PACK_BYTES:
                     yield from flush()
@@ -157,8 +168,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     bytes are equally likely.
     """
     spark = docs.sparkSession
-    rows = written(packed(docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"),
-                                      F.coalesce(held_out, F.lit(False)).alias("held_out"))), "packed_documents")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    # Fewer, larger packs list common words and grams less often.
+    packs = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PACK_BYTES)
+    rows = written(packed(docs.coalesce(packs)), "packed_documents")
     keys = rows.filter(F.col("kind") != DOCUMENT).select("pack", "kind", "key", "n")
     totals = written(keys.groupBy("kind", "key").agg(F.sum("n").alias("n")), "key_totals")
     size = totals.filter((F.col("kind") == WORD) & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -169,31 +182,30 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     def lengths(table: pa.Table) -> pa.Table:
         found = code_lengths(table["key"].to_numpy().astype(np.uint64), table["n"].to_numpy(), pairs)
-        return pa.table({"kind": pa.array(np.full(len(found), GRAM, np.int32)), "key": table["key"], "value": found})
+        return pa.table({"kind": pa.array(np.full(len(found), GRAM, np.int32)), "key": table["key"], "value": found.astype(np.float32)})
 
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = (totals.filter(f"kind = {GRAM}").withColumn("slice", F.pmod(F.xxhash64(F.expr("(key >> 8) & 65535")), F.lit(slices)))
-              .groupBy("slice").applyInArrow(lengths, "kind int, key long, value double")
-              .union(totals.filter(f"kind = {WORD}").select("kind", "key", F.col("n").cast("double"))))
+              .groupBy("slice").applyInArrow(lengths, "kind int, key long, value float")
+              .union(totals.filter(f"kind = {WORD}").select("kind", "key", F.col("n").cast("float"))))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         kind, key, value = (known[c].to_numpy() for c in ("kind", "key", "value"))
         word, gram = ((KeyTable(key[kind == k].view(np.uint64)), value[kind == k]) for k in (WORD, GRAM))
-        texts, out = texts.combine_chunks(), []
-        columns = [texts[c].combine_chunks() if texts.num_rows else pa.array([], texts[c].type) for c in ("id", "text", "held")]
-        for ids, text, held in pieces(*columns):
+        out = []
+        for body in texts["body"]:
+            ids, text, held = pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns
             words, word_starts, contexts, gram_starts = tokens(text)
             counts = word[1][word[0].find(words)]
             out.append(pa.table({
-                "doc_id": ids, "held_out": pa.array(held.to_numpy() > 0), "n_tokens": np.diff(word_starts),
+                "doc_id": ids, "held_out": held, "n_tokens": np.diff(word_starts),
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64), word_starts[:-1]), "train_tokens": np.full(len(ids), n_tokens),
-                "base_score": np.add.reduceat(np.log10((counts + 1) / (n_tokens + n_distinct + 1)), word_starts[:-1]),
-                "score": np.add.reduceat(gram[1][gram[0].find(contexts)], gram_starts[:-1])}))
+                "base_score": np.add.reduceat(np.log10((counts.astype(float) + 1) / (n_tokens + n_distinct + 1)), word_starts[:-1]),
+                "score": np.add.reduceat(gram[1][gram[0].find(contexts)].astype(float), gram_starts[:-1])}))
         return pa.concat_tables(out)
 
     looked = keys.drop("n").join(values, ["kind", "key"]).select("pack", "kind", "key", "value")
-    return (rows.filter(F.col("kind") == DOCUMENT).selectExpr("pack as own_pack", "key as id", "n as held", "text")
-            .groupBy("own_pack").cogroup(looked.groupBy("pack"))
+    return (rows.filter(F.col("kind") == DOCUMENT).selectExpr("pack as own_pack", "body").groupBy("own_pack").cogroup(looked.groupBy("pack"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
