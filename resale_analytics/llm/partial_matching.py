@@ -23,7 +23,7 @@ from resale_analytics.llm.tables import read_table, written
 from resale_analytics.llm.text_arrays import LOWER, find_words, text_bytes, word_hashes
 
 #: Text in a pack, and in the pieces that a task works on.
-PACK_BYTES, PIECE_BYTES = 48 << 20, 2 << 20
+PACK_BYTES, PIECE_BYTES = 32 << 20, 2 << 20
 DOCUMENT, WORD, GRAM = 0, 1, 2
 #: Stands for the end of a document among the words.
 END_WORD = 0

@@ -26,6 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Distinct words that a task remembers; it starts a new table beyond that.
 TABLE_WORDS = 1_000_000
+#: Text in a file.
+SHARD_BYTES = 64 << 20
 LAYOUT = {
     "parquet.writer.version": "v2",  # its plain numbers are delta-encoded where no dictionary is used
     "parquet.enable.dictionary": "false",
@@ -38,20 +40,33 @@ SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, token_ids arr
 
 
 class WordTable:
-    """Ids of whole texts.  The tokenizer never joins text across a blank or a line end, so each
-    distinct stretch between them is encoded once."""
+    """Ids of whole texts.  The tokenizer never joins text across a blank or a line end, nor a letter
+    with the punctuation after it, so each distinct part between them is encoded once."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.ids: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self.ids]:
-            if len(self.ids) > TABLE_WORDS:
-                self.ids, new = {}, list(set(words))
-            self.ids.update((w, e.ids) for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
-        return [i for w in words for i in self.ids[w]]
+        self.words: dict[str, list[int]] = {}
+        self.parts: dict[str, list[int]] = {}
+
+    def learn(self, words: set[str]) -> None:
+        split = {}
+        for word in words:
+            stem = word.rstrip(".,;:!?")
+            if not stem or not stem[-1].isalpha():
+                stem = word
+            # The tokenizer lower-cases letter by letter, which only ASCII text surely shares with Python.
+            split[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
+        new = list({p for pair in split.values() for p in pair if p not in self.parts})
+        self.parts.update((p, e.ids) for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
+        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
+
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        every = {w for words in split for w in words}
+        if len(self.words) > TABLE_WORDS:
+            self.words, self.parts = {}, {}
+        self.learn(every - self.words.keys())
+        return ([i for w in words for i in self.words[w]] for words in split)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,15 +80,16 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col
         table, start = WordTable(tokenizer_file), 0
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [np.array([*table.encode(t or ""), end_id], np.int32) for t in rows.column(1).to_pylist()]
+                ids = [np.array([*x, end_id], np.int32) for x in table.encode([t or "" for t in rows.column(1).to_pylist()])]
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(2), pa.array(start + ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], names=["doc_id", "shard", "shard_start", "n_tokens", "token_ids"])
                 start += int(ends[-1])
 
-    ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    shards = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
+    ordered = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, SCHEMA)
 
 
@@ -84,13 +100,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, **options) -
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, token_ids``; ``start`` counts the ids of all earlier documents.
 
-    Spark reads only the columns and row groups that a query asks for.  One row per shard is
-    needed to find where the shards start.
+    Spark reads only the columns and row groups that a query asks for.  One row per file, which
+    every task gets, tells where the files start.
     """
     rows = spark.read.schema(StructType.fromDDL(SCHEMA)).parquet(folder)
     sizes = rows.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     starts = sizes.selectExpr("shard", "sum(shard_tokens) over (order by shard) - shard_tokens as before")
-    return rows.join(starts, "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids")
+    return rows.join(F.broadcast(starts), "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
