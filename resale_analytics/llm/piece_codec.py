@@ -66,17 +66,18 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", i
     columns named like a new one are replaced.  Repeated rows are encoded alike.
     """
     new = [ids_col] + ([decoded_col] if decoded_col else [])
-    kept = [c for c in docs.columns if c not in new]
+    names = docs.columns
+    kept = [c for c in names if c not in new]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name in kept),
                         f"`{ids_col}` array<int>", *([f"`{decoded_col}` string"] if decoded_col else [])])
-    text_at = docs.columns.index(text_col)
+    text_at = names.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(model_file)
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = list(table.encode([t or "" for t in rows.column(text_at).to_pylist()]))
-                columns = [rows.column(i) for i, c in enumerate(docs.columns) if c in kept] + [pa.array(ids, pa.list_(pa.int32()))]
+                columns = [rows.column(i) for i, c in enumerate(names) if c in kept] + [pa.array(ids, pa.list_(pa.int32()))]
                 if decoded_col:
                     columns.append(pa.array([table.decode(x) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=kept + new)
