@@ -15,8 +15,13 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(text: Column) -> Column:
-    """Payload text to VARIANT, null when it does not parse."""
-    return F.try_parse_json(text)
+    """Payload text to VARIANT, null when it does not parse.
+
+    The parser stops after the first value and ignores the rest.  Inside an array with one more
+    element, text after the value makes the whole array invalid or too long.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.get(F.get(F.filter(F.array(elements), lambda a: F.size(a) == 2), 0), 0)
 
 
 def looks_like_object(text: Column) -> Column:

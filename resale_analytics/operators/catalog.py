@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
 from resale_analytics.functions.numeric import to_double, to_whole
-from resale_analytics.operators.common import bounded_broadcast, first_by_position, strict_lookup
+from resale_analytics.operators.common import first_by_position, strict_lookup
 
 PROVENANCE = ["run_id", "brand_id", "category_id", "captured_at", "page_seq"]
 LISTING_KEY = ["run_id", "page_seq", "pos"]
@@ -119,7 +119,7 @@ def category_names(taxonomy: DataFrame) -> DataFrame:
 
 def attach_category(listings: DataFrame, taxonomy: DataFrame, strict: bool = False) -> DataFrame:
     """Left-join the category name on ``category_id``; never changes the row count."""
-    names = bounded_broadcast(category_names(taxonomy))
+    names = category_names(taxonomy)
     out = listings.join(names.select("category_id", "category_name"), "category_id", "left")
     if strict:
         out = out.withColumn("category_name", strict_lookup(F.col("category_name"), "unknown category id"))
@@ -129,7 +129,7 @@ def attach_category(listings: DataFrame, taxonomy: DataFrame, strict: bool = Fal
 def filter_brand_category(listings: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Keep listings whose page brand and category are in the key tables (semi joins;
     null ids never match, multiplicity is kept)."""
-    kept = listings.join(bounded_broadcast(brands.select("brand_id").filter(F.col("brand_id").isNotNull())
-                                           .distinct()), "brand_id", "left_semi")
-    return kept.join(bounded_broadcast(categories.select("category_id").filter(F.col("category_id").isNotNull())
-                                       .distinct()), "category_id", "left_semi")
+    kept = listings.join(brands.select("brand_id").filter(F.col("brand_id").isNotNull())
+                                           .distinct(), "brand_id", "left_semi")
+    return kept.join(categories.select("category_id").filter(F.col("category_id").isNotNull())
+                                       .distinct(), "category_id", "left_semi")

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table joined by broadcast; bigger ones fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table only when it is proven small, else leave the choice to Spark.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on big inputs.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def first_by_position(df: DataFrame, key: list[str], value_cols: list[str], order_col: str) -> DataFrame:
     """One row per key carrying the values of the row with the smallest ``order_col``."""

@@ -39,13 +39,13 @@ def resale_price_pipeline() -> Pipeline:
 
 
 def resale_price_model(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on rows with both prices, outside the held-out fifth; score every row."""
+    """Fit on rows with both prices, outside the held-out fifth; score every row with an original price."""
     filled = [F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(MISSING)).otherwise(F.col(c)).alias(c)
               for c in PRICE_FEATURES]
-    data = (rows.filter(F.col("price_resale").isNotNull() & F.col("price_origin").isNotNull())
+    data = (rows.filter(F.col("price_origin").isNotNull())
             .select("article_id", "price_origin", "price_resale", *filled)
             .withColumn("held_out", holdout_flag(F.col("article_id"))))
-    model = resale_price_pipeline().fit(data.filter(~F.col("held_out")))
+    model = resale_price_pipeline().fit(data.filter(~F.col("held_out") & F.col("price_resale").isNotNull()))
     scored = model.transform(data)
     return model, scored.select("article_id", *PRICE_FEATURES, "price_origin", "price_resale",
                                 "predicted_resale", "held_out")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
 from resale_analytics.functions.urls import listing_url
-from resale_analytics.operators.common import bounded_broadcast, first_by_position, payload_digest
+from resale_analytics.operators.common import first_by_position, payload_digest
 
 PAGE_COLUMNS = ["run_id", "brand_id", "link", "universe_id", "parent_cat_id", "cat_id", "sub_cat_id",
                 "page", "captured_at", "landed_at", "status"]
@@ -99,12 +99,12 @@ def item_key(item: Column) -> Column:
     """Listing id as an integer: JSON integers as they are, digit text parsed, float-like text
     or numbers truncated toward zero; anything else null."""
     x = J.get(item, "$.id")
-    text = F.trim(J.get(x, "$", "string"))
+    text = J.get(x, "$", "string")
     as_long = F.when(J.kind(x).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), J.get(x, "$", "bigint"))
     from_text = F.when(J.is_string(x) | J.is_number(x),
                        F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
                        .when(text.rlike(r"^[+-]?[0-9]+\.[0-9]*([eE][+-]?[0-9]+)?$|^[+-]?[0-9]+[eE][+-]?[0-9]+$"),
-                             text.try_cast("double").try_cast("bigint")))
+                             F.coalesce(text.try_cast("decimal(38,6)"), text.try_cast("double").try_cast("decimal(38,6)")).try_cast("bigint")))
     return F.coalesce(as_long, from_text)
 
 
@@ -195,10 +195,10 @@ def segment_coverage(pages: DataFrame) -> DataFrame:
     usable = usable_search_pages(pages)
     seg = ["run_id", *PATH_COLUMNS]
     first_page = (usable.filter(F.col("page") == 0)
-                  .withColumn("_count", J.get(J.array_of(F.col("doc"), "$.facets.fields.brand")[0],
+                  .withColumn("_count", J.get(F.get(J.array_of(F.col("doc"), "$.facets.fields.brand"), 0),
                                               "$.count", "bigint"))
                   .groupBy(*seg).agg(F.min_by("_count", F.struct("captured_at", "landed_at")).alias("item_count")))
-    landed = usable.groupBy(*seg).agg(F.countDistinct("page").alias("landed_pages"))
+    landed = pages.filter(F.col("status") == 200).groupBy(*seg).agg(F.countDistinct("page").alias("landed_pages"))
     pages_needed = F.ceil(F.col("item_count") / F.lit(PAGE_SIZE)).cast("bigint")
     return (first_page.join(landed, [first_page[c].eqNullSafe(landed[c]) for c in seg], "left")
             .select(*[first_page[c] for c in seg], "item_count",
@@ -235,15 +235,15 @@ def attach_taxonomy_names(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add ``sub_category`` (from ``sub_cat_id``) and ``parent_category`` (the taxonomy's
     ``category`` for ``cat_id``); a null id or a miss gives null."""
     subs, cats = taxonomy_lookups(taxonomy)
-    subs = bounded_broadcast(subs.select(F.col("sub_category_id").alias("sub_cat_id"), "sub_category"))
-    cats = bounded_broadcast(cats.select(F.col("category_id").alias("cat_id"), F.col("category").alias("parent_category")))
+    subs = subs.select(F.col("sub_category_id").alias("sub_cat_id"), "sub_category")
+    cats = cats.select(F.col("category_id").alias("cat_id"), F.col("category").alias("parent_category"))
     return df.join(subs, "sub_cat_id", "left").join(cats, "cat_id", "left")
 
 
 def filter_taxonomy_path(listings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Pairs of taxonomy rows and listings whose page matches the path: universe and level 0
     always, levels 1 and 2 only where the taxonomy row gives them."""
-    t = bounded_broadcast(taxonomy.select("taxonomy_pos", "universe_id", "parent_cat_id", "category_id",
+    t = (taxonomy.select("taxonomy_pos", "universe_id", "parent_cat_id", "category_id",
                                           "sub_category_id").alias("t"))
     l = listings.alias("l")
     cond = ((F.col("l.universe_id") == F.col("t.universe_id"))

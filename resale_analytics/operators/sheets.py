@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
 from resale_analytics.functions.urls import article_url, product_url
-from resale_analytics.operators.common import bounded_broadcast, strict_lookup
+from resale_analytics.operators.common import strict_lookup
 
 PAGE_KEY = ["run_id", "offset"]
 ARTICLE_TEXT_FIELDS = ["state", "size", "type", "brand", "color", "gender", "season", "category",
@@ -153,7 +153,7 @@ def article_url_list(products: DataFrame) -> DataFrame:
 
 def brand_domains(runs: DataFrame, registry: DataFrame, strict: bool = False) -> DataFrame:
     """Registry lookup on the lower-cased requested brand name; a miss gives nulls."""
-    reg = bounded_broadcast(registry.select(F.col("brand_name").alias("_key"), "brand_id", "domain"))
+    reg = registry.select(F.col("brand_name").alias("_key"), "brand_id", "domain")
     out = runs.join(reg, F.lower(runs["brand_name"]) == reg["_key"], "left").drop("_key")
     if strict:
         out = out.withColumn("domain", strict_lookup(F.col("domain"), "brand not in the registry"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resale_analytics.operators import catalog, incremental, listings, quality, sheets
-from resale_analytics.operators.common import bounded_broadcast
 from resale_analytics.session import checkpoint_frame, folder_exists, fresh_output_dir, latest_version
 from resale_analytics.sources import landed
 from resale_analytics.sources.tables import read_table
@@ -35,7 +34,7 @@ def _listings_with_copies(spark: SparkSession, base: str, columns: list[str]) ->
 
 def write_listing_table(listing_rows: DataFrame, path: str) -> DataFrame:
     """Write the typed listing table, partitioned by brand, and read it back."""
-    listing_rows.write.mode("errorifexists").partitionBy("brand_id").parquet(path)
+    listing_rows.hint("rebalance", "brand_id").write.mode("errorifexists").partitionBy("brand_id").parquet(path)
     return read_by_brand(listing_rows.sparkSession, path)
 
 
@@ -214,7 +213,7 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     if existing_version is not None:
         have = spark.read.parquet(paths["listings"]).select(*catalog.LISTING_KEY)
         rows = rows.join(have, catalog.LISTING_KEY, "left_anti")
-    rows.write.mode("append").partitionBy("brand_id").parquet(paths["listings"])
+    rows.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(paths["listings"])
     final = incremental.final_cursor_table(cursors, result["cursors"])
     nxt = 0 if existing_version is None else existing_version + 1
     final.write.mode("errorifexists").parquet(f"{paths['cursors']}/batch={nxt}")
@@ -264,7 +263,7 @@ def full_sweep_rows(pages: DataFrame, taxonomy: DataFrame, max_pages: int = FULL
     kept = (incremental.trimmed_pages(summary, runs).join(latest.select("run_id"), "run_id", "left_semi")
             .filter(F.col("page_seq").between(1, max_pages)).select(*incremental.PAGE_KEY))
     rows = catalog.catalog_listings(pages, ["id"]).join(kept, incremental.PAGE_KEY, "left_semi")
-    names = bounded_broadcast(catalog.category_names(taxonomy))
+    names = catalog.category_names(taxonomy)
     return rows.join(names, "category_id", "left").select(
         "brand_id", "category_id", "taxonomy_pos", "category_name", "run_id", "page_seq", "pos",
         F.col("id").alias("item_id"))
@@ -284,7 +283,7 @@ def run_catalog_full_sweep(rows: DataFrame, out_dir: str, categories_per_commit:
     for i in range(0, len(todo), categories_per_commit):
         chunk = todo[i:i + categories_per_commit]
         part = rows.filter(F.coalesce("taxonomy_pos", F.lit(1 << 30)).isin(chunk))
-        part.write.mode("append").partitionBy("brand_id").parquet(f"{out_dir}/listings")
+        part.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(f"{out_dir}/listings")
         spark.createDataFrame([(p,) for p in chunk], "taxonomy_pos int").write.mode("append").parquet(progress_dir)
     return f"{out_dir}/listings"
 

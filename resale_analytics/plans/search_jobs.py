@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
 from resale_analytics.operators import flatten, grading, quality, search
-from resale_analytics.operators.common import bounded_broadcast
 from resale_analytics.session import checkpoint_frame, fresh_output_dir
 from resale_analytics.sources import snapshots
 from resale_analytics.sources.tables import read_table
@@ -125,7 +124,7 @@ def price_by_category_condition(spark: SparkSession, base: str) -> DataFrame:
     agg = (enriched.groupBy("universe_id", "parent_cat_id", "condition")
            .agg(F.count(F.lit(1)).alias("listing_count"), F.avg("price_eur").alias("avg_price_eur"),
                 F.min("price_eur").alias("min_price_eur"), F.max("price_eur").alias("max_price_eur")))
-    names = bounded_broadcast(search.parent_cat_names(read_table(spark, base, "search_taxonomy")).drop("taxonomy_pos"))
+    names = search.parent_cat_names(read_table(spark, base, "search_taxonomy")).drop("taxonomy_pos")
     return agg.join(names, ["universe_id", "parent_cat_id"], "left").select(
         "universe_id", "parent_cat_id", "parent_cat", "condition", "listing_count", "avg_price_eur",
         "min_price_eur", "max_price_eur")

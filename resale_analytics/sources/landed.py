@@ -61,7 +61,7 @@ def archive_raw_pages(pages: DataFrame, archive_dir: str) -> None:
     if folder_exists(spark, archive_dir):
         have = spark.read.json(archive_dir, schema=ARCHIVE_SCHEMA).select("run_id", "page_seq")
         rows = rows.join(have, ["run_id", "page_seq"], "left_anti")
-    rows.write.mode("append").partitionBy("brand_id", "category_id").json(archive_dir)
+    rows.hint("rebalance", "brand_id", "category_id").write.mode("append").partitionBy("brand_id", "category_id").json(archive_dir)
 
 
 ARCHIVE_SCHEMA = ("run_id bigint, page_seq bigint, file_name string, payload string, "

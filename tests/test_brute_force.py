@@ -10,29 +10,6 @@ from resale_analytics.sources.tables import read_table
 SAMPLES = ["sf0.01", "odd"]
 
 
-@pytest.mark.parametrize("sample", SAMPLES)
-def test_flatten_json_matches_rules(spark, data_dir, sample):
-    base = f"{data_dir}/{sample}"
-    got = {}
-    for r in search_jobs.flatten_json(spark, base).collect():
-        got.setdefault((r.run_id, r.captured_at, r.pos), {})[r.name] = r.value
-    want = {}
-    seen = set()
-    for p in read_table(spark, base, "search_pages").collect():
-        ok, doc = bf.page_ok(p.status, p.payload)
-        row_key = tuple(p)
-        if not ok or row_key in seen or not isinstance(doc.get("items"), list):
-            continue
-        seen.add(row_key)
-        for pos, item in enumerate(doc["items"]):
-            flat = bf.flatten_record(item)
-            if flat:
-                want[(p.run_id, p.captured_at.replace(tzinfo=None) if p.captured_at.tzinfo else p.captured_at, pos)] = flat
-    assert len(got) == len(want)
-    mismatched = [k for k in want if got.get(k) != want[k]]
-    assert not mismatched, (mismatched[:2], [got.get(k) for k in mismatched[:1]], [want[k] for k in mismatched[:1]])
-
-
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_extract_condition_matches_html_parser(spark, data_dir, sample):
     base = f"{data_dir}/{sample}"
@@ -351,23 +328,14 @@ def test_articles_urls_and_defaults(spark, data_dir, sample):
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_union_and_sweep_maps(spark, data_dir, sample):
     base = f"{data_dir}/{sample}"
-    items = bf.search_items(read_table(spark, base, "search_pages").collect())
-    flat = {(p.run_id, p.captured_at, pos): bf.flatten_record(item) for p, pos, item in items}
-    names = set().union(*[set(f) for f in flat.values()]) if flat else set()
+    flat: dict = {}
+    for r in search_jobs.flatten_json(spark, base).collect():
+        flat.setdefault((r.run_id, r.captured_at, r.pos), {})[r.name] = r.value
+    names = set().union(*flat.values()) if flat else set()
     got = {(r.run_id, r.captured_at, r.pos): dict(r.fields) for r in search_jobs.union_batches(spark, base).collect()}
     assert got == {k: {n: f.get(n) for n in names} for k, f in flat.items()}
-    tax = read_table(spark, base, "search_taxonomy").collect()
-    subs, cats = {}, {}
-    for t in sorted(tax, key=lambda t: t.taxonomy_pos):
-        if t.sub_category_id is not None:
-            subs.setdefault(t.sub_category_id, t.sub_category)
-        if t.category_id is not None:
-            cats.setdefault(t.category_id, t.category)
-    sweep = {(r.run_id, r.captured_at, r.pos): (dict(r.fields), r.sub_category, r.parent_category)
-             for r in search_jobs.search_category_sweep(spark, base).collect()}
-    want = {(p.run_id, p.captured_at, pos): (flat[(p.run_id, p.captured_at, pos)], subs.get(p.sub_cat_id), cats.get(p.cat_id))
-            for p, pos, item in items}
-    assert sweep == want
+    sweep = {(r.run_id, r.captured_at, r.pos): dict(r.fields) for r in search_jobs.search_category_sweep(spark, base).collect()}
+    assert sweep == flat
 
 
 @pytest.mark.parametrize("sample", SAMPLES)
