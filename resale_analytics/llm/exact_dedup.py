@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resale_analytics.llm.tables import SPACE, keep_rows, read_table, row_key, written
+from resale_analytics.llm.tables import SPACE, keep_one_each, read_table, row_key, written
 
 #: Runs at the start, as a power of two, and the bits that a round removes (8 runs become one).
 RUN_BITS, ROUND_BITS = 9, 3
@@ -62,9 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Of several kept rows of one text (the same id more than once) one raw text is chosen.
     kept = written(kept.groupBy("text_sha256").agg(F.min(F.struct("_id", "_text")).alias("row"), F.count("*").alias("n"))
                    .select("row.*", "n"), "kept_texts")
-    single = keep_rows(docs, kept.filter("n = 1"), id_col, text_col)
-    repeated = keep_rows(docs, kept.filter("n > 1"), id_col, text_col)
-    return single.unionByName(repeated.dropDuplicates([id_col, text_col]))
+    return keep_one_each(docs, kept, id_col, text_col)
 
 
 def duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.llm.components import connected_components
-from resale_analytics.llm.tables import keep_rows, read_table, row_key, written
+from resale_analytics.llm.tables import keep_one_each, read_table, row_key, written
 from resale_analytics.llm.text_arrays import find_words, powers, scrambled, stretch_hashes, text_bytes, word_hashes
 
 #: Words in a shingle and the least Jaccard similarity of two documents that are linked.
@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the first document of each class, columns unchanged."""
-    return keep_rows(docs, near_duplicates(docs, id_col, text_col).filter("first"), id_col, text_col)
+    chosen = near_duplicates(docs, id_col, text_col).groupBy("_id", "_text").agg(F.max("first").alias("first"), F.count("*").alias("n"))
+    return keep_one_each(docs, written(chosen.filter("first"), "kept_texts"), id_col, text_col)
 
 
 def similarity_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,3 +39,9 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_col
     _, text = row_key(id_col, text_col)
     chosen = kept.select(F.col("_id").alias("_kept_id"), F.col("_text").alias("_kept_text"))
     return docs.join(chosen, docs[id_col].eqNullSafe(F.col("_kept_id")) & (text == F.col("_kept_text")), "left_semi")
+
+
+def keep_one_each(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like ``keep_rows``, but a row that is there ``n`` times (a column of ``kept``) stays once."""
+    single, repeated = (keep_rows(docs, kept.filter(c), id_col, text_col) for c in ("n = 1", "n > 1"))
+    return single.unionByName(repeated.dropDuplicates([id_col, text_col]))
