@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,8 +46,9 @@ class WordTable:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
+        # Ids as 32-bit numbers in bytes: small, quick to join, and nothing for the garbage collector to visit.
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
         split = {}
@@ -57,16 +59,16 @@ class WordTable:
             # The tokenizer lower-cases letter by letter, which only ASCII text surely shares with Python.
             split[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
         new = list({p for pair in split.values() for p in pair if p not in self.parts})
-        self.parts.update((p, e.ids) for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
+        self.parts.update((p, array("i", e.ids).tobytes()) for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
         self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         every = {w for words in split for w in words}
         if len(self.words) > TABLE_WORDS:
             self.words, self.parts = {}, {}
         self.learn(every - self.words.keys())
-        return ([i for w in words for i in self.words[w]] for words in split)
+        return (b"".join(map(self.words.__getitem__, words)) for words in split)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,14 +79,14 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, start = WordTable(tokenizer_file), 0
+        table, start, end = WordTable(tokenizer_file), 0, array("i", [end_id]).tobytes()
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [np.array([*x, end_id], np.int32) for x in table.encode([t or "" for t in rows.column(1).to_pylist()])]
-                ends = np.cumsum([0, *map(len, ids)])
+                ids = [x + end for x in table.encode([t or "" for t in rows.column(1).to_pylist()])]
+                ends = np.cumsum([0, *map(len, ids)]) // len(end)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(2), pa.array(start + ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], names=["doc_id", "shard", "shard_start", "n_tokens", "token_ids"])
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))], names=["doc_id", "shard", "shard_start", "n_tokens", "token_ids"])
                 start += int(ends[-1])
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
