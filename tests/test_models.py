@@ -14,7 +14,8 @@ SAMPLES = ["sf0.01", "odd"]
 def test_resale_price_model_beats_the_mean(spark, data_dir, sample):
     scored = model_jobs.resale_price_model(spark, f"{data_dir}/{sample}")
     train_mean = scored.filter(~F.col("held_out")).agg(F.avg("price_resale")).first()[0]
-    held = scored.filter("held_out").select("price_resale", "predicted_resale").collect()
+    assert scored.filter("predicted_resale is null").count() == 0  # articles without a resale price included
+    held = scored.filter("held_out and price_resale is not null").select("price_resale", "predicted_resale").collect()
     assert len(held) > 20
     rmse = math.sqrt(sum((r.price_resale - r.predicted_resale) ** 2 for r in held) / len(held))
     baseline = math.sqrt(sum((r.price_resale - train_mean) ** 2 for r in held) / len(held))
