@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tiles = (tiles.withColumn("pack", F.pmod(F.xxhash64("component", "block_a", "block_b"), F.lit(packs)))
              .withColumnsRenamed({"_id": "tile_id", "_text": "tile_text"}).drop("size"))
     source = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
+    tiles = tiles.hint("merge")  # grows with the documents, so it is never sent to every task
     found = written(source.join(tiles, source["_id"].eqNullSafe(tiles["tile_id"]) & (source["_text"] == tiles["tile_text"]))
                     .select("pack", "component", "block_a", "block_b", "block", "node", "copies", "text")
                     .groupBy("pack").applyInArrow(compare, "node long, near long, links long"), "compared")
