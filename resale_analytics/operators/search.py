@@ -35,20 +35,15 @@ def usable_search_pages(pages: DataFrame) -> DataFrame:
 
 
 def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Column]] | None = None,
-                    page_columns: list[str] | None = None, raw: bool = False, dedupe: bool = True) -> DataFrame:
+                    page_columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per item of every distinct usable search page.
 
     ``fields`` maps output names to functions of the item VARIANT; with no fields the item
-    itself is kept as column ``item``.  With ``raw=True`` the item is its JSON text, keys in
-    document order.  Output: page columns, ``pos`` and the fields.
+    itself is kept as column ``item``.  Output: page columns, ``pos`` and the fields.
     """
     keep = page_columns or ["run_id", "brand_id", "link", *PATH_COLUMNS, "page", "captured_at"]
     ok = (F.col("status") == 200) & J.looks_like_object(F.col("payload"))
-    if raw:
-        ok = ok & J.parse(F.col("payload")).isNotNull()
-        items = F.when(ok, F.from_json(F.col("payload"), "struct<items:array<string>>")["items"])
-    else:
-        items = F.when(ok, J.array_of(J.parse(F.col("payload")), "$.items"))
+    items = F.when(ok, J.array_of(J.parse(F.col("payload")), "$.items"))
     digested = pages.withColumn("_digest", payload_digest(F.col("payload")))
     exploded = (digested.select(*PAGE_COLUMNS, "_digest", F.posexplode_outer(items).alias("pos", "item"))
                 .filter(F.col("pos").isNotNull()))

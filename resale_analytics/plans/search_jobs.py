@@ -62,19 +62,18 @@ def search_page(spark: SparkSession, base: str) -> DataFrame:
     return search.search_page(_pages(spark, base), DEFAULT_BRAND_ID, page=SERVED_PAGE)
 
 
-def raw_listings(pages: DataFrame, page_columns: list[str]) -> DataFrame:
-    return search.search_listings(pages, {"raw_item": lambda item: item}, page_columns, raw=True)
+def flattened_listings(pages: DataFrame, page_columns: list[str]) -> DataFrame:
+    """Page columns, ``pos`` and the field map of every listing on distinct usable pages."""
+    usable = search.usable_search_pages(quality.without_repeats(pages))
+    return flatten.flatten_pages(usable, page_columns)
 
 
 def flatten_json(spark: SparkSession, base: str) -> DataFrame:
-    rows = raw_listings(_pages(spark, base), ["run_id", "captured_at"])
-    return flatten.flatten_json(rows, "raw_item", ["run_id", "captured_at", "pos"])
+    return flatten.field_rows(flattened_listings(_pages(spark, base), ["run_id", "captured_at"]))
 
 
 def union_batches(spark: SparkSession, base: str) -> DataFrame:
-    rows = raw_listings(_pages(spark, base), ["run_id", "captured_at"])
-    maps = flatten.with_flattened_map(rows, "raw_item").select("run_id", "captured_at", "pos", "fields")
-    return flatten.widen_across(maps, "fields")
+    return flatten.widen_across(flattened_listings(_pages(spark, base), ["run_id", "captured_at"]))
 
 
 def attach_taxonomy_names(spark: SparkSession, base: str) -> DataFrame:
@@ -141,8 +140,7 @@ def scan_product_pages(spark: SparkSession, base: str) -> DataFrame:
 def sweep_rows(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Flattened listings of usable pages with taxonomy names and their run's snapshot date."""
     cols = ["run_id", "brand_id", "captured_at", "cat_id", "sub_cat_id"]
-    rows = raw_listings(pages, cols)
-    rows = flatten.with_flattened_map(rows, "raw_item").select(*cols, "pos", "fields")
+    rows = flattened_listings(pages, cols)
     named = search.attach_taxonomy_names(rows, taxonomy)
     run_dates = snapshots.run_starts(pages).select("run_id", "snapshot_date")
     return named.join(run_dates, "run_id").select("run_id", "brand_id", "captured_at", "pos", "fields",
