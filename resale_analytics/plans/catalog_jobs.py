@@ -13,6 +13,8 @@ from resale_analytics.sources.tables import read_table
 # Default sweep parameters: pages per category in full mode, and the brand and the first
 # taxonomy positions used by the brand/category filter report.
 FULL_SWEEP_PAGES = 10
+# Where categories that the taxonomy lacks come in a sweep: last.
+UNKNOWN_POSITION = (1 << 31) - 1
 FILTER_BRANDS = [7391]
 FILTER_TAXONOMY_POSITIONS_BELOW = 10
 
@@ -210,17 +212,25 @@ def run_catalog_delta_collection(pages: DataFrame, cursors: DataFrame, taxonomy:
     paths = {"listings": f"{out_dir}/listings", "cursors": f"{out_dir}/cursors",
              "quarantine": f"{out_dir}/quarantine"}
     existing_version = _latest_batch(spark, paths["cursors"])
-    if existing_version is not None:
-        have = spark.read.parquet(paths["listings"]).select(*catalog.LISTING_KEY)
-        rows = rows.join(have, catalog.LISTING_KEY, "left_anti")
+    rows = _not_stored(rows, paths["listings"], catalog.LISTING_KEY)
     rows.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(paths["listings"])
     final = incremental.final_cursor_table(cursors, result["cursors"])
     nxt = 0 if existing_version is None else existing_version + 1
     final.write.mode("errorifexists").parquet(f"{paths['cursors']}/batch={nxt}")
-    quality.write_quarantine(incremental.quarantine_rows(facts), paths["quarantine"])
+    failed = incremental.quarantine_rows(facts)
+    quality.write_quarantine(_not_stored(failed, paths["quarantine"], failed.columns), paths["quarantine"])
     return paths
 
 
+def _not_stored(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
+    """``rows`` without those that an earlier, perhaps interrupted, run left in ``folder``."""
+    spark = rows.sparkSession
+    if not folder_exists(spark, folder):
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(folder).select(*[F.col(c).alias(f"_{c}") for c in key])
+    return rows.join(stored, [rows[c].eqNullSafe(F.col(f"_{c}")) for c in key], "left_anti")
+
+
 def _latest_batch(spark: SparkSession, folder: str) -> int | None:
     return latest_version(spark, folder, "batch")
 
@@ -269,33 +279,30 @@ def full_sweep_rows(pages: DataFrame, taxonomy: DataFrame, max_pages: int = FULL
         F.col("id").alias("item_id"))
 
 
-def run_catalog_full_sweep(rows: DataFrame, out_dir: str, categories_per_commit: int = 1) -> str:
-    """Save the sweep per brand in taxonomy order, committing ``categories_per_commit``
-    taxonomy positions at a time and recording each commit in ``progress``.  A restarted
-    sweep skips committed positions, so saved rows are never written twice."""
-    spark = rows.sparkSession
-    progress_dir = f"{out_dir}/progress"
-    positions = sorted({r[0] for r in rows.select(F.coalesce("taxonomy_pos", F.lit(1 << 30))).distinct().collect()})
-    done = set()
-    if _exists(spark, progress_dir):
-        done = {r[0] for r in spark.read.parquet(progress_dir).select("taxonomy_pos").distinct().collect()}
-    todo = [p for p in positions if p not in done]
-    for i in range(0, len(todo), categories_per_commit):
-        chunk = todo[i:i + categories_per_commit]
-        part = rows.filter(F.coalesce("taxonomy_pos", F.lit(1 << 30)).isin(chunk))
-        part.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(f"{out_dir}/listings")
-        spark.createDataFrame([(p,) for p in chunk], "taxonomy_pos int").write.mode("append").parquet(progress_dir)
-    return f"{out_dir}/listings"
+def run_catalog_full_sweep(rows: DataFrame, out_dir: str) -> str:
+    """Save the sweep in taxonomy order, one category at a time, noting each in ``progress``.
 
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    return folder_exists(spark, folder)
+    The rows are computed once and staged by category.  A restarted sweep skips the categories
+    noted, and of one that was stopped between its rows and its note it adds only missing rows.
+    """
+    spark = rows.sparkSession
+    progress, saved, staging = f"{out_dir}/progress", f"{out_dir}/listings", fresh_output_dir(spark, "sweep_staging")
+    place = F.coalesce("taxonomy_pos", F.lit(UNKNOWN_POSITION)).alias("place")
+    rows.withColumn("place", place).hint("rebalance", "place").write.partitionBy("place").parquet(staging)
+    staged = spark.read.schema("place int").parquet(staging)
+    done = spark.read.parquet(progress) if folder_exists(spark, progress) else spark.createDataFrame([], "place int")
+    todo = staged.select("place").distinct().join(done, "place", "left_anti").orderBy("place").collect()  # one per category
+    for (at,) in todo:
+        part = spark.read.schema(rows.schema).parquet(f"{staging}/place={at}")
+        part = _not_stored(part, saved, catalog.LISTING_KEY)
+        part.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(saved)
+        spark.createDataFrame([(at,)], "place int").write.mode("append").parquet(progress)
+    return saved
 
 
 def catalog_full_sweep(spark: SparkSession, base: str) -> DataFrame:
     rows = full_sweep_rows(_pages(spark, base), read_table(spark, base, "catalog_taxonomy"))
-    out = fresh_output_dir(spark, "catalog_full_sweep")
-    path = run_catalog_full_sweep(rows, out, categories_per_commit=8)
+    path = run_catalog_full_sweep(rows, fresh_output_dir(spark, "catalog_full_sweep"))
     return read_by_brand(spark, path).select("brand_id", "category_id", "taxonomy_pos", "category_name", "run_id",
                                            "page_seq", "pos", "item_id")
 

@@ -1,4 +1,7 @@
 import datetime as dt
+import shutil
+
+import pytest
 
 from builders import CURSOR_SCHEMA, TAXONOMY_SCHEMA, catalog_page, catalog_pages, items_payload
 from resale_analytics.operators import incremental
@@ -57,15 +60,24 @@ def test_cursor_carries_from_run_to_run_in_capture_order(spark):
     assert final(result) == {(1, 10): 8}
 
 
-def test_delta_job_rerun_changes_nothing(spark, scratch):
-    pages = catalog_pages(spark, [catalog_page(1, 1, items_payload([9, 8])), catalog_page(1, 2, items_payload([7]))])
+@pytest.mark.parametrize("lost", [None, "cursors", "quarantine"])
+def test_delta_job_rerun_changes_nothing(spark, scratch, lost):
+    """Also when the first run was stopped before it wrote the cursors, or only the quarantine."""
+    pages = catalog_pages(spark, [catalog_page(1, 1, items_payload([9, 8])), catalog_page(1, 2, items_payload([7])),
+                                  catalog_page(2, 1, "blocked", status=403, category=11)])
     taxonomy = spark.createDataFrame([(0, 10, "Robe")], TAXONOMY_SCHEMA)
-    paths = run_catalog_delta_collection(pages, cursors(spark, [(1, 10, 8)]), taxonomy, scratch)
-    first = sorted(tuple(r) for r in spark.read.parquet(paths["listings"]).collect())
-    run_catalog_delta_collection(pages, cursors(spark, [(1, 10, 8)]), taxonomy, scratch)
-    again = sorted(tuple(r) for r in spark.read.parquet(paths["listings"]).collect())
-    assert first == again and len(first) == 2
-    assert {r.last_seen_item_id for r in read_latest_cursors(spark, paths["cursors"]).collect()} == {9}
+
+    def run(folder):
+        paths = run_catalog_delta_collection(pages, cursors(spark, [(1, 10, 8)]), taxonomy, folder)
+        return paths, [sorted(map(str, spark.read.parquet(paths[t]).collect())) for t in ("listings", "quarantine")]
+
+    paths, first = run(f"{scratch}/first")
+    stopped = f"{scratch}/stopped"
+    for table in {None: ["listings", "cursors", "quarantine"], "cursors": ["listings"], "quarantine": ["listings", "cursors"]}[lost]:
+        shutil.copytree(paths[table], f"{stopped}/{table}")
+    paths, again = run(stopped)
+    assert first == again and [len(rows) for rows in first] == [2, 1]
+    assert {r.last_seen_item_id for r in read_latest_cursors(spark, paths["cursors"]).filter("category_id = 10").collect()} == {9}
 
 
 def test_delta_pages_does_not_carry_the_cursor(spark):

@@ -67,12 +67,22 @@ def test_full_sweep_resumes_without_duplicates(spark, scratch):
                                      "taxonomy_pos int, category_id bigint, category_name string")
     rows = catalog_jobs.full_sweep_rows(pages, taxonomy)
     # A first sweep that stopped after its first category.
-    catalog_jobs.run_catalog_full_sweep(rows.filter("taxonomy_pos = 0"), scratch, categories_per_commit=1)
-    path = catalog_jobs.run_catalog_full_sweep(rows, scratch, categories_per_commit=1)
+    catalog_jobs.run_catalog_full_sweep(rows.filter("taxonomy_pos = 0"), scratch)
+    path = catalog_jobs.run_catalog_full_sweep(rows, scratch)
     got = sorted((r.taxonomy_pos, r.item_id) for r in spark.read.parquet(path).collect())
     assert got == [(0, 10), (0, 11), (1, 20), (1, 21), (2, 30), (2, 31)]
 
 
+def test_full_sweep_stopped_before_its_note(spark, scratch):
+    pages = catalog_pages(spark, [catalog_page(1, 1, items_payload([1, 2]))])
+    taxonomy = spark.createDataFrame([(0, 10, "a")], "taxonomy_pos int, category_id bigint, category_name string")
+    rows = catalog_jobs.full_sweep_rows(pages, taxonomy)
+    # The rows were saved, their note in the progress table was not.
+    rows.write.partitionBy("brand_id").parquet(f"{scratch}/listings")
+    path = catalog_jobs.run_catalog_full_sweep(rows, scratch)
+    assert sorted(r.item_id for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
 def test_read_landed_files_recovers_path_fields(spark, scratch):
     import datetime as dt
     import os
