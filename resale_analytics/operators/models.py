@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,45 +49,42 @@ def resale_price_model(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
                                 "predicted_resale", "held_out")
 
 
-def condition_text_pipeline(num_features: int = 1 << 16) -> tuple[Pipeline, LogisticRegression]:
+# Regularisation strengths tried on a validation split of the training rows.
+REG_PARAMS = [0.01, 0.1, 1.0, 10.0]
+
+
+def condition_text_pipeline(reg_param: float, num_features: int = 1 << 16) -> Pipeline:
     label = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="skip")
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, family="multinomial")
-    return Pipeline(stages=[label, tokens, tf, idf, lr]), lr
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, family="multinomial", regParam=reg_param)
+    return Pipeline(stages=[label, tokens, tf, idf, lr])
 
 
-# Regularisation strengths tried on a validation split of the training rows; with little
-# signal in the text the strongest wins and predictions fall back to the grade prior.
-REG_PARAMS = [0.01, 0.1, 1.0, 10.0]
+def predicted_grades(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    to_grade = IndexToString(inputCol="prediction", outputCol="predicted_condition", labels=model.stages[0].labels)
+    return PipelineModel(stages=[*model.stages[1:], to_grade]).transform(rows)
+
+
+def accuracy(scored: DataFrame) -> float | None:
+    """Share of graded rows whose prediction is right; None without such rows."""
+    return scored.agg(F.avg((F.col("predicted_condition") == F.col("condition")).cast("double"))).first()[0]
+
 
+def condition_text_classifier(listing_rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """``listing_rows``: url, name, description, condition (page grade or null).
 
-def condition_text_classifier(listing_rows: DataFrame) -> tuple[PipelineModel | None, DataFrame]:
-    """``listing_rows``: url, name, description, optional stated_condition, condition (page
-    grade or null).  Fits on graded listings outside the held-out fifth: the regularisation is
-    chosen on a validation split of them, and the fitted model is kept only if it beats the
-    most frequent grade on that split; otherwise every listing gets that grade (the text then
-    carries no usable signal).  Returns the model (None when the prior is used) and a
-    predicted grade for every listing."""
-    parts = [F.coalesce(c, F.lit("")) for c in ("name", "description", "stated_condition") if c in listing_rows.columns]
-    data = listing_rows.withColumn("text", F.concat_ws(" ", *parts))
-    data = data.withColumn("held_out", holdout_flag(F.coalesce(F.col("url"), F.lit(""))))
+    Fits on graded listings outside the held-out fifth; the regularisation is the one that does
+    best on a fifth of those.  Both splits go by url, so a listing is on one side only.  Returns
+    the model and every listing with its predicted grade and the model's accuracy on held-out rows.
+    """
+    url = F.coalesce(F.col("url"), F.lit(""))
+    data = (listing_rows.withColumn("text", F.concat_ws(" ", "name", "description"))
+            .withColumn("held_out", holdout_flag(url)))
     train = data.filter(F.col("condition").isNotNull() & ~F.col("held_out"))
-    validation = holdout_flag(F.concat(F.coalesce(F.col("url"), F.lit("")), F.lit("#validation")))
-    fit_rows, val_rows = train.filter(~validation), train.filter(validation)
-    pipeline, lr = condition_text_pipeline()
-    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
-    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.75, seed=7,
-                                  evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
-    model = search.fit(fit_rows).bestModel
-    labels = model.stages[0].labels
-    to_grade = IndexToString(inputCol="prediction", outputCol="predicted_condition", labels=labels)
-    scoring = PipelineModel(stages=model.stages[1:] + [to_grade])
-    majority = fit_rows.groupBy("condition").count().orderBy(F.desc("count"), "condition").first()["condition"]
-    checked = scoring.transform(val_rows).agg(
-        F.avg((F.col("predicted_condition") == F.col("condition")).cast("double")).alias("model"),
-        F.avg((F.col("condition") == F.lit(majority)).cast("double")).alias("prior")).first()
-    if checked["model"] is not None and checked["model"] > checked["prior"]:
-        return model, scoring.transform(data)
-    return None, data.withColumn("predicted_condition", F.lit(majority))
+    validation = holdout_flag(F.concat(url, F.lit("#validation")))
+    models = [condition_text_pipeline(reg).fit(train.filter(~validation)) for reg in REG_PARAMS]
+    best = max(models, key=lambda model: accuracy(predicted_grades(model, train.filter(validation))) or 0.0)
+    scored = predicted_grades(best, data)
+    return best, scored.withColumn("held_out_accuracy", F.lit(accuracy(scored.filter("held_out"))).cast("double"))

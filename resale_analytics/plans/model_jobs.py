@@ -35,8 +35,7 @@ def condition_text_rows(spark: SparkSession, base: str) -> DataFrame:
     fields = {"url": lambda item: F.when(J.is_string(J.get(item, "$.link")),
                                          F.concat(F.lit(SEARCH_SITE_BASE), J.get(item, "$.link", "string"))),
               "name": lambda item: J.string_or_null(J.get(item, "$.name")),
-              "description": lambda item: J.string_or_null(J.get(item, "$.description")),
-              "stated_condition": lambda item: J.string_or_null(J.get(item, "$.condition.description"))}
+              "description": lambda item: J.string_or_null(J.get(item, "$.description"))}
     rows = search.search_listings(read_table(spark, base, "search_pages"), fields, ["run_id", "captured_at"])
     grades = grading.page_grades(read_table(spark, base, "product_pages")).filter(
         F.col("condition").isin(*GRADES))
@@ -44,8 +43,7 @@ def condition_text_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def condition_text_classifier(spark: SparkSession, base: str) -> DataFrame:
-    """Predicted grade of every search listing from its text: name, description and, where the
-    seller stated one, the listing's own condition wording."""
+    """Predicted grade of every search listing from its name and description."""
     rows = checkpoint_frame(spark, condition_text_rows(spark, base))
     _, scored = models.condition_text_classifier(rows)
-    return scored.select("run_id", "captured_at", "pos", "url", "condition", "predicted_condition", "held_out")
+    return scored.select("run_id", "captured_at", "pos", "url", "condition", "predicted_condition", "held_out", "held_out_accuracy")

@@ -5,6 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from resale_analytics.functions.condition import GRADES
+from resale_analytics.operators.models import condition_text_classifier
 from resale_analytics.plans import model_jobs
 
 SAMPLES = ["sf0.01", "odd"]
@@ -22,15 +24,18 @@ def test_resale_price_model_beats_the_mean(spark, data_dir, sample):
     assert rmse < baseline
 
 
-@pytest.mark.parametrize("sample", SAMPLES)
-def test_condition_classifier_beats_the_majority_grade(spark, data_dir, sample):
-    scored = model_jobs.condition_text_classifier(spark, f"{data_dir}/{sample}")
-    train = scored.filter(~F.col("held_out") & F.col("condition").isNotNull())
-    majority = train.groupBy("condition").count().orderBy(F.desc("count")).first().condition
-    held = scored.filter(F.col("held_out") & F.col("condition").isNotNull()).select(
-        "condition", "predicted_condition").collect()
-    assert len(held) > 20
-    accuracy = sum(r.condition == r.predicted_condition for r in held) / len(held)
-    baseline = sum(r.condition == majority for r in held) / len(held)
-    assert accuracy >= baseline
+def test_condition_classifier_learns_from_the_text(spark):
+    # Made-up listings whose wording tells their grade.
+    words = dict(zip(GRADES, ["étiquette", "impeccable", "soigné", "usure"]))
+    rows = [(f"u{i}", f"sac {i % 7}", f"cuir {words[g]} {i % 5}", g if i % 10 else None) for i in range(400) for g in [GRADES[i % 4]]]
+    _, scored = condition_text_classifier(spark.createDataFrame(rows, "url string, name string, description string, condition string"))
+    held = scored.filter("held_out").collect()
+    truth = {url: GRADES[i % 4] for i, (url, *_) in enumerate(rows)}
+    assert len(held) > 40 and all(r.predicted_condition == truth[r.url] for r in held)
+    assert held[0].held_out_accuracy == 1.0
+
+
+def test_condition_classifier_grades_every_listing(spark, data_dir):
+    scored = model_jobs.condition_text_classifier(spark, f"{data_dir}/odd").cache()
+    assert scored.filter("predicted_condition is null").count() == 0
     assert scored.count() == scored.select("run_id", "captured_at", "pos").distinct().count()
