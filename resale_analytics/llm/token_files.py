@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Distinct words that a task remembers; it starts a new table beyond that.
 TABLE_WORDS = 1_000_000
+#: Runs of letters that the tokenizer gets at once.
+RUNS_A_CALL = 1000
 #: Text in a file.
 SHARD_BYTES = 64 << 20
 LAYOUT = {
@@ -46,20 +49,40 @@ class WordTable:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         # Ids as 32-bit numbers in bytes: small, quick to join, and nothing for the garbage collector to visit.
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
+    def encode_runs(self, runs: list[str]) -> Iterator[bytes]:
+        """Ids of runs of letters, all encoded in one call; the last id of each run is marked in the vocabulary."""
+        ids = np.array(self.tokenizer.encode(" ".join(runs), add_special_tokens=False).ids, np.int32)
+        ends = np.flatnonzero(self.closes_run[ids]) + 1
+        if len(ends) != len(runs):  # a letter whose normal form is more than a letter
+            return self.encode_each(runs)
+        joined, ends = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+        return (joined[a:b] for a, b in zip(ends, ends[1:]))
+
+    def encode_each(self, parts: list[str]) -> Iterator[bytes]:
+        return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False))
+
     def learn(self, words: set[str]) -> None:
         split = {}
         for word in words:
-            stem = word.rstrip(".,;:!?")
+            stem = word if "<|" in word else word.rstrip(punctuation)
             if not stem or not stem[-1].isalpha():
                 stem = word
             # The tokenizer lower-cases letter by letter, which only ASCII text surely shares with Python.
             split[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
-        new = list({p for pair in split.values() for p in pair if p not in self.parts})
-        self.parts.update((p, array("i", e.ids).tobytes()) for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
+        new = {p for pair in split.values() for p in pair if p not in self.parts}
+        runs = [p for p in new if p.isalpha()]
+        for i in range(0, len(runs), RUNS_A_CALL):
+            some = runs[i:i + RUNS_A_CALL]
+            self.parts.update(zip(some, self.encode_runs(some)))
+        rest = [p for p in new if not p.isalpha()]
+        self.parts.update(zip(rest, self.encode_each(rest)))
         self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
