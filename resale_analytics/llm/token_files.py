@@ -15,6 +15,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +28,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Closes each document.
 END_ID = 1
 #: Distinct words that a task remembers; it starts a new table beyond that.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 500_000
 #: Runs of letters that the tokenizer gets at once.
 RUNS_A_CALL = 1000
 #: Text in a file.
@@ -54,7 +55,6 @@ class WordTable:
         self.closes_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         # Ids as 32-bit numbers in bytes: small, quick to join, and nothing for the garbage collector to visit.
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode_runs(self, runs: list[str]) -> Iterator[bytes]:
         """Ids of runs of letters, all encoded in one call; the last id of each run is marked in the vocabulary."""
@@ -68,30 +68,45 @@ class WordTable:
     def encode_each(self, parts: list[str]) -> Iterator[bytes]:
         return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False))
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         split = {}
         for word in words:
-            stem = word if "<|" in word else word.rstrip(punctuation)
-            if not stem or not stem[-1].isalpha():
-                stem = word
+            stem = word
+            if not word.isalpha():
+                if "<|" in word:  # may hold a special token
+                    split[word] = word, ""
+                    continue
+                letters = word.rstrip(punctuation)
+                if letters[-1:].isalpha():
+                    stem = letters
             # The tokenizer lower-cases letter by letter, which only ASCII text surely shares with Python.
-            split[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]
-        new = {p for pair in split.values() for p in pair if p not in self.parts}
+            split[word] = stem.lower() if stem.isascii() and not stem.islower() else stem, word[len(stem):]
+        new = {p for pair in split.values() for p in pair if p not in self.words}
         runs = [p for p in new if p.isalpha()]
         for i in range(0, len(runs), RUNS_A_CALL):
             some = runs[i:i + RUNS_A_CALL]
-            self.parts.update(zip(some, self.encode_runs(some)))
+            self.words.update(zip(some, self.encode_runs(some)))
         rest = [p for p in new if not p.isalpha()]
-        self.parts.update(zip(rest, self.encode_each(rest)))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        every = {w for words in split for w in words}
+        self.words.update(zip(rest, self.encode_each(rest)))
+        self.words.update((word, self.words[a] + self.words[b]) for word, (a, b) in split.items() if a != word)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` in one array, and where each text ends in it.  A null text has no ids."""
+        lines = pc.replace_substring(texts.fill_null(""), "\n", " ")
+        split = pc.split_pattern(lines, " ")
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > TABLE_WORDS:
-            self.words, self.parts = {}, {}
-        self.learn(every - self.words.keys())
-        return (b"".join(map(self.words.__getitem__, words)) for words in split)
+            self.words = {}
+        self.learn([word for word in distinct if word not in self.words])
+        pieces = [self.words[word] for word in distinct]
+        ids = np.frombuffer(b"".join(pieces), np.int32)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // ids.itemsize
+        # Each word of the texts takes the stretch of ids that belongs to it.
+        word = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        return ids[np.repeat(shift, sizes[word]) + np.arange(ends[-1])], ends[split.offsets.to_numpy()[1:]]
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,14 +117,15 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, start, end = WordTable(tokenizer_file), 0, array("i", [end_id]).tobytes()
+        table, start = WordTable(tokenizer_file), 0
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [x + end for x in table.encode([t or "" for t in rows.column(1).to_pylist()])]
-                ends = np.cumsum([0, *map(len, ids)]) // len(end)
+                ids, text_ends = table.encode(rows.column(1))
+                ids = np.insert(ids, text_ends, end_id)
+                ends = np.concatenate([[0], text_ends + np.arange(1, rows.num_rows + 1)])
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(2), pa.array(start + ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))], names=["doc_id", "shard", "shard_start", "n_tokens", "token_ids"])
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], names=["doc_id", "shard", "shard_start", "n_tokens", "token_ids"])
                 start += int(ends[-1])
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
