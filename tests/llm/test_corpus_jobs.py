@@ -184,6 +184,13 @@ def test_perplexity_tells_noise_from_prose(spark, docs, empty):
     assert trusted_perplexity.judge(empty, trusted.limit(0)).count() == 0
 
 
+def test_few_trusted_documents_still_reject_noise(spark, docs):
+    noise = spark.createDataFrame([(9999, "@@## %%^^ " * 30, "en", "s1", 0, "no", "x")], SCHEMA)  # made up for the test
+    prose = docs.filter("doc_id < 36")
+    got = {r._id: r.kept for r in trusted_perplexity.judge(prose.union(noise), prose.select("doc_id")).collect()}
+    assert got == {**{3 * i: True for i in range(12)}, 9999: False}
+
+
 def test_archives(spark, scratch):
     html = "<p>é</p>" * 200
     pages = [(1, "http://a", html, "x"), (7, None, html, "x"), (3, "http://b", html, "x"), (4, "u", "short", "x"), (5, "u", "short", "x"), (6, "u\r\nX: y", None, "x")]
