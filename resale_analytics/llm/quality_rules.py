@@ -26,7 +26,7 @@ SHARES = {
     "repeated_lines": ("n_dup_lines", "n_lines", 0.40),
     "repeated_words": ("n_repeat_words", "n_words", 0.20),
 }
-#: A share fails beyond median + FENCE * (upper quartile - median); a kind needs MIN_KIND documents.
+#: A share fails beyond median + FENCE * (distance to the nearer quartile); a kind needs MIN_KIND documents.
 FENCE, MIN_KIND = 8.0, 200
 
 
@@ -82,7 +82,12 @@ def share(name: str) -> Column:
 
 
 def limits(counts: DataFrame) -> DataFrame:
-    """``(lang, source)`` with one limit for each share, from merged quantile sketches."""
+    """``(lang, source)`` with one limit for each share, from merged quantile sketches.
+
+    Poor documents raise the upper quartile once they are a quarter of a kind, so the nearer quartile
+    gives the spread.  Where they are most of a kind, the limit of everything plus the least distance
+    still holds.
+    """
     names = list(SHARES)
     merged = lambda df, *key: df.groupBy(*key).agg(*[F.kll_merge_agg_double(n).alias(n) for n in names])
     size = lambda sketch: F.kll_sketch_get_n_double(sketch)
@@ -91,11 +96,15 @@ def limits(counts: DataFrame) -> DataFrame:
     everything = merged(kinds).select(F.struct(*names).alias("overall"))
     judged = kinds.join(langs, kinds["lang"].eqNullSafe(langs["of"])).join(F.broadcast(everything))  # one row
 
+    def fence(sketch: Column, least: float) -> Column:
+        lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        return middle + F.greatest(F.lit(least), F.lit(FENCE) * F.least(upper - middle, middle - lower))
+
     def limit(name: str) -> Column:
+        overall, least = F.col("overall")[name], SHARES[name][2]
         sketch = (F.when(size(F.col(name)) >= MIN_KIND, F.col(name))
-                  .when(size(F.col("by_lang")[name]) >= MIN_KIND, F.col("by_lang")[name]).otherwise(F.col("overall")[name]))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + F.greatest(F.lit(SHARES[name][2]), F.lit(FENCE) * (upper - middle))
+                  .when(size(F.col("by_lang")[name]) >= MIN_KIND, F.col("by_lang")[name]).otherwise(overall))
+        return F.least(fence(sketch, least), fence(overall, least) + least)
 
     return judged.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[limit(n).alias(f"max_{n}") for n in names])
 

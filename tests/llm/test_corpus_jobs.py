@@ -125,6 +125,15 @@ def test_quality_counts(docs, rows, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_sources_with_many_poor_documents_still_reject_them(spark):
+    # Texts made up for the test; the poor ones are full of symbols.
+    text = lambda i, poor: " ".join(f"word{i}x{k}" + "##" * poor for k in range(12))
+    poor = {"clean": 0, "a third": 100, "most": 180}
+    made_up = [(1000 * s + i, text(i, i < n), "en", source, 0, "no", "x") for s, (source, n) in enumerate(poor.items()) for i in range(300)]
+    got = quality_rules.judge(spark.createDataFrame(made_up, SCHEMA)).filter("not kept").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in got} == {"a third": 100, "most": 180}
+
+
 def test_mixing(docs, rows, empty):
     sizes, plan = mixing.plan_mix(docs)
     targets = {r._source: r for r in plan.collect()}
