@@ -24,7 +24,7 @@ SHARES = {
     "symbols": ("n_symbols", "word_chars", 0.05),
     "capitals": ("n_capitals", "word_chars", 0.25),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.40),
-    "repeated_words": ("n_repeat_words", "n_words", 0.20),
+    "short_words": ("n_words", "word_chars", 0.15),  # words a character: high where letters or digits stand alone
 }
 #: A share fails beyond median + FENCE * (distance to the nearer quartile); a kind needs MIN_KIND documents.
 FENCE, MIN_KIND = 8.0, 200

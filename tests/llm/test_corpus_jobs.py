@@ -134,6 +134,13 @@ def test_sources_with_many_poor_documents_still_reject_them(spark):
     assert {r.source: r["count"] for r in got} == {"a third": 100, "most": 180}
 
 
+def test_text_of_single_letters_is_rejected(spark):
+    rng = random.Random(3)  # texts made up for the test
+    texts = [" ".join(f"word{i}x{k}" for k in range(12)) for i in range(300)] + [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(5)]
+    got = quality_rules.judge(spark.createDataFrame([(i, t, "en", "s1", 0, "no", "x") for i, t in enumerate(texts)], SCHEMA))
+    assert sorted((r._id, r.base_failed) for r in got.filter("not kept").collect()) == [(i, False) for i in range(300, 305)]
+
+
 def test_mixing(docs, rows, empty):
     sizes, plan = mixing.plan_mix(docs)
     targets = {r._source: r for r in plan.collect()}
