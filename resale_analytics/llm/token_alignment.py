@@ -10,6 +10,7 @@ counts up.  Pairs are spread over shards by the second token, so one shard knows
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -18,16 +19,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from resale_analytics.llm import perfect_hash
 from resale_analytics.llm.piece_codec import MARKER, MODEL_FILE, words_stand_alone
 from resale_analytics.llm.tables import read_table, written
 
 BYTE_FILE = "byte_bpe_50k.json"
+#: How byte-level vocabularies of this kind split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text in a block, and documents split at once.
 BLOCK_BYTES, SLICE_ROWS = 8 << 20, 200
 #: Chunks and their characters that a task remembers; it starts a new table beyond either.
@@ -58,8 +61,10 @@ def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Links:
     each side, and to a different pair than all other stretches.
     """
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    ends = np.union1d(a_ends, b_ends)
-    return Links(np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends, np.intersect1d(a_ends, b_ends, assume_unique=True))
+    both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    again = np.r_[False, both[1:] == both[:-1]]
+    ends = both[~again[:len(both)]]
+    return Links(np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends, both[again[:len(both)]])
 
 
 class TokenSizes(NamedTuple):
@@ -82,27 +87,57 @@ def chunk_links(a: np.ndarray, b: np.ndarray, b_counts: np.ndarray, sizes: Token
                       np.diff(np.searchsorted(links.common, ends, "right"), prepend=0))
 
 
+def byte_ranks(byte_file: str) -> dict[bytes, int]:
+    """Tokens of a byte-level vocabulary as bytes, in the order in which they are merged."""
+    with open(byte_file, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    # Such vocabularies show the bytes that aren't printable in Latin-1 as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    shown = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    merged = ("".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"])
+    if any(model["vocab"][token] != 256 + i for i, token in enumerate(merged)):
+        raise ValueError(f"{byte_file}: ids don't follow the order of merges")
+    return {bytes(shown[c] for c in token): i for token, i in model["vocab"].items() if i < 256 + len(model["merges"])}
+
+
 class Vocabularies:
     """Both tokenizers with the bytes of each of their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a, self.b = Tokenizer.from_file(byte_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        ranks = byte_ranks(byte_file)
+        self.a = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         if not words_stand_alone(self.b):
             raise ValueError(f"{piece_file}: pieces cross word starts, so chunks can't be aligned alone")
-        self.a.encode_special_tokens = True
-        # Byte-level vocabularies show the bytes that aren't printable in Latin-1 as characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        shown = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(shown[c] for c in token) if all(c in shown for c in token) else token.encode()
+        self.a_bytes = sorted(ranks, key=ranks.__getitem__)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARKER, " ").encode() for i, p in enumerate(pieces)]
         self.token_sizes = TokenSizes(*(np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes)))
+        # Each id as text with what follows it: more tokens of its side, or the end of that side in its group.
+        self.names = [f"{i}{mark}" for side, end in ((self.a_bytes, "|"), (self.b_bytes, ";")) for mark in (",", end) for i in range(len(side))]
+        self.name_sizes = np.array([len(n) for n in self.names])
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text that starts with a blank; the second library puts that blank there itself."""
-        return self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:]) if len(text) > 1 else [self.b.piece_to_id(MARKER)]
+        b = self.b.encode(text[1:]) if len(text) > 1 else [self.b.piece_to_id(MARKER)]
+        return np.array(self.a.encode_ordinary(text), np.int32), np.array(b, np.int32)
+
+    def give_back(self, a: np.ndarray, b: np.ndarray, data: bytes) -> bool:
+        """Whether the ids of both sides stand for these bytes."""
+        return all(b"".join(map(side.__getitem__, ids.tolist())) == data for side, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+
+    def group_texts(self, a: np.ndarray, b: np.ndarray, links: Links, ends: np.ndarray) -> list[str]:
+        """Groups up to each of the ``ends`` in bytes as text, a semicolon after each."""
+        closing = np.searchsorted(links.ends, links.common)
+        last = [np.zeros(len(ids), bool) for ids in (a, b)]
+        last[0][links.a[closing]], last[1][links.b[closing]] = True, True
+        group = [np.cumsum(x) - x for x in last]
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        names = np.concatenate([a + len(self.a_bytes) * last[0], 2 * len(self.a_bytes) + b + len(self.b_bytes) * last[1]])[order]
+        text, sizes = "".join(map(self.names.__getitem__, names.tolist())), np.cumsum(self.name_sizes[names])
+        tokens = [np.searchsorted(np.cumsum(s[ids]), ends, "right") for s, ids in zip(self.token_sizes, (a, b))]
+        at = [0, *sizes[tokens[0] + tokens[1] - 1].tolist()]
+        return [text[i:j] for i, j in zip(at, at[1:])]
 
 
 class ChunkTable:
@@ -118,7 +153,8 @@ class ChunkTable:
         # Ids as 32-bit numbers in bytes: small, and nothing for the garbage collector to visit.
         self.a_ids: list[bytes] = []
         self.b_ids: list[bytes] = []
-        self.groups: list[str | None] = []
+        self.groups: list[str] = []
+        self.odd: set[int] = set()
 
     def is_full(self) -> bool:
         return len(self.numbers) > TABLE_CHUNKS or self.characters > TABLE_CHARACTERS
@@ -132,32 +168,28 @@ class ChunkTable:
                 self.add([c])
 
     def add(self, chunks: list[str]) -> None:
-        v = self.vocabularies
         text = " " + " ".join(chunks)
-        a, b = v.encode(text)
-        data = text.encode()
-        if b"".join([v.a_bytes[i] for i in a]) != data or b"".join([v.b_bytes[i] for i in b]) != data:
-            if len(chunks) > 1:
-                self.add(chunks[:len(chunks) // 2])
-                self.add(chunks[len(chunks) // 2:])
-                return
-            a, b, sizes = [], [], np.zeros(1, np.int64)
+        a, b = self.vocabularies.encode(text)
+        if self.vocabularies.give_back(a, b, text.encode()):
+            ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
+            links = align(*(s[ids] for s, ids in zip(self.vocabularies.token_sizes, (a, b))))
+            groups = self.vocabularies.group_texts(a, b, links, ends)
+            at = [[0, *(4 * np.searchsorted(np.cumsum(s[ids]), ends, "right")).tolist()] for s, ids in zip(self.vocabularies.token_sizes, (a, b))]
+            a, b = a.tobytes(), b.tobytes()
+            self.a_ids += [a[i:j] for i, j in zip(at[0], at[0][1:])]
+            self.b_ids += [b[i:j] for i, j in zip(at[1], at[1][1:])]
+        elif len(chunks) > 1:
+            self.add(chunks[:len(chunks) // 2])
+            self.add(chunks[len(chunks) // 2:])
+            return
         else:
-            sizes = np.array([len(c.encode()) + 1 for c in chunks])
-        a_ids, b_ids = np.array(a, np.int32), np.array(b, np.int32)
-        links, ends = align(v.token_sizes.a[a_ids], v.token_sizes.b[b_ids]), np.cumsum(sizes)
-        cuts = np.searchsorted(links.ends, links.common)
-        a_cuts, b_cuts = [0, *(links.a[cuts] + 1).tolist()], [0, *(links.b[cuts] + 1).tolist()]
-        a_names, b_names = list(map(str, a)), list(map(str, b))
-        groups = [f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}" for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        at = [0, *np.searchsorted(links.common, ends, "right").tolist()]
-        a_ids, b_ids, a_cuts, b_cuts = a_ids.tobytes(), b_ids.tobytes(), np.array(a_cuts) * 4, np.array(b_cuts) * 4
-        for chunk, i, j in zip(chunks, at, at[1:]):
-            self.numbers[chunk] = len(self.groups)
-            self.characters += len(chunk)
-            self.a_ids.append(a_ids[a_cuts[i]:a_cuts[j]])
-            self.b_ids.append(b_ids[b_cuts[i]:b_cuts[j]])
-            self.groups.append(";".join(groups[i:j]) if a else None)
+            groups = [""]
+            self.a_ids.append(b"")
+            self.b_ids.append(b"")
+            self.odd.add(len(self.groups))
+        self.numbers.update(zip(chunks, range(len(self.groups), len(self.groups) + len(chunks))))
+        self.groups += groups
+        self.characters += len(text)
 
     def split(self, text: str | None) -> list[str]:
         """Chunks of a text with a blank before it, each without its first blank."""
@@ -193,11 +225,12 @@ class Block:
         split = [table.split(t) for t in texts]
         table.learn(list({c for chunks in split for c in chunks if c not in table.numbers}))
         for chunks in split:
-            numbers = [table.numbers[c] for c in chunks]
-            groups = [table.groups[n] for n in numbers]
-            fine = bool(groups) and None not in groups
-            self.groups.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if fine else "")
-            self.chunks.append(np.array(numbers if fine else [], np.int32))
+            numbers = list(map(table.numbers.__getitem__, chunks))
+            if not table.odd.isdisjoint(numbers):
+                numbers = []
+            groups = "".join(map(table.groups.__getitem__, numbers))[:-1]
+            self.groups.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            self.chunks.append(np.array(numbers, np.int32))
         self.ids += ids
         self.size += sum(len(t or "") for t in texts)
 
