@@ -6,14 +6,14 @@ kept until the first failed or empty page; with a cursor (the first listing id s
 1 of an earlier run) the run is also cut after the first page holding that id.
 
 Everything is computed on one small summary row per page or per run; listing rows are only
-joined back at the end.  The run-to-run cursor carry is a fold over the runs of each
-(brand, category), evaluated inside the JVM by ``aggregate`` over the sorted run summaries.
-A hot (brand, category) adds runs, not rows, to that fold.
+joined back at the end.  Most runs set the cursor whatever it was before, so the runs of a
+(brand, category) are cut after each of them, and the cursor is carried only within the
+short stretches between.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
@@ -24,8 +24,8 @@ BODY_HEAD_CHARS = 4000
 PAGE_KEY = ["run_id", "page_seq"]
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """One compact row per distinct landed page, from a single parse of its payload:
+def page_facts(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One compact row per landed page (distinct with ``dedupe``), from a single parse of its payload:
     provenance, ``failed`` (status not 200 or not a JSON object), ``item_count``, ``first_id``
     and ``entries`` (ARRAY of ``pos, id, title`` of its items).  Everything else in the
     incremental jobs is derived from these rows, never from the payload again."""
@@ -35,11 +35,9 @@ def page_facts(pages: DataFrame) -> DataFrame:
     entries = F.transform(items, lambda x, i: F.struct(
         i.alias("pos"), J.get(x, "$.id", "bigint").alias("id"), J.get(x, "$.title", "string").alias("title")))
     head = F.when(doc.isNull(), F.substring(F.col("payload"), 1, BODY_HEAD_CHARS))
-    return (pages.select("run_id", *PAIR, "captured_at", "page_seq", "page", "status", doc.isNull().alias("failed"),
-                         F.coalesce(F.size(items), F.lit(0)).alias("item_count"), entries.alias("entries"),
-                         head.alias("body_head"))
-            .dropDuplicates(PAGE_KEY)
-            .withColumn("first_id", F.get(F.col("entries"), 0)["id"]))
+    facts = pages.select("run_id", *PAIR, "captured_at", "page_seq", "page", "status", doc.isNull().alias("failed"),
+                         F.coalesce(F.size(items), F.lit(0)).alias("item_count"), entries.alias("entries"), head.alias("body_head"))
+    return (facts.dropDuplicates(PAGE_KEY) if dedupe else facts).withColumn("first_id", F.get(F.col("entries"), 0)["id"])
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
@@ -84,78 +82,94 @@ def initial_cursors(cursors: DataFrame) -> DataFrame:
     return cursors.select(*PAIR, "last_seen_item_id", "updated_at").dropDuplicates(PAIR)
 
 
-def carry_cursors(runs: DataFrame, hits: DataFrame, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold the cursor through each pair's runs.
+def run_stretches(runs: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Each pair's runs in order, cut after every run that sets the cursor whatever came before.
 
-    ``hits`` holds ``(run_id, cursor_value, hit_seq)``: the first trimmed page of a run holding
-    a candidate cursor value.  Returns per-run ``(run_id, cursor_in_force, hit_seq,
-    new_cursor)`` and per-pair final ``(brand_id, category_id, cursor, updated_at, runs)``.
+    Such a run keeps its page 1 and does not end in a failure.  One row per stretch: the cursor it
+    starts with and its runs, nearly always a single one.
     """
-    hit_maps = hits.groupBy("run_id").agg(F.map_from_entries(F.collect_list(
-        F.struct("cursor_value", "hit_seq"))).alias("hits"))
-    r = runs.join(hit_maps, "run_id", "left")
-    run_struct = F.struct("started_at", "run_id", "page1_kept", "page1_first_id", "page1_captured_at",
-                          "ended_by_failure", "hits")
-    def run_order(a: Column, b: Column) -> Column:
-        ka, kb = F.struct(a["started_at"], a["run_id"]), F.struct(b["started_at"], b["run_id"])
-        return F.when(ka < kb, -1).when(ka > kb, 1).otherwise(0)
-
-    per_pair = r.groupBy(*PAIR).agg(F.array_sort(F.collect_list(run_struct), run_order).alias("runs"))
-    per_pair = per_pair.join(initial_cursors(cursors), PAIR, "left")
-
-    out_type = "array<struct<run_id:bigint,cursor_in_force:bigint,hit_seq:bigint,new_cursor:bigint>>"
-    init = F.struct(F.col("last_seen_item_id").alias("cursor"), F.col("updated_at").alias("updated_at"),
-                    F.array().cast(out_type).alias("out"))
+    order = Window.partitionBy(*PAIR).orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    sets = F.col("page1_kept") & ~F.col("ended_by_failure")
+    set_to = F.struct(F.col("page1_first_id").alias("cursor"), F.col("page1_captured_at").alias("updated_at"))
+    placed = runs.select("*", F.count_if(sets).over(order).alias("stretch"),
+                         F.last(F.when(sets, set_to), ignorenulls=True).over(order).alias("_set"))
+    run = F.struct("started_at", "run_id", "page1_kept", "page1_first_id", "page1_captured_at", "ended_by_failure")
+    stored = initial_cursors(cursors).select(*PAIR, F.struct(F.col("last_seen_item_id").alias("cursor"), "updated_at").alias("_stored"))
+    none = F.struct(F.lit(None).cast("bigint").alias("cursor"), F.lit(None).cast("timestamp").alias("updated_at"))
+    return (placed.groupBy(*PAIR, "stretch").agg(F.first("_set").alias("_set"), F.array_sort(F.collect_list(run)).alias("runs"))
+            .join(stored, PAIR, "left").select(*PAIR, F.coalesce("_set", "_stored", none).alias("start"), "runs"))
+
+
+def possible_cursors(stretches: DataFrame) -> DataFrame:
+    """``(run_id, cursor_value)``: the values that may be in force when a run starts."""
+    moved = F.filter("runs", lambda r: r["page1_kept"])
+    values = F.array_distinct(F.concat(F.array(F.col("start")["cursor"]), F.transform(moved, lambda r: r["page1_first_id"])))
+    values = F.when(F.size("runs") == 1, F.array(F.col("start")["cursor"])).otherwise(values)
+    return (stretches.select(F.explode(F.col("runs")["run_id"]).alias("run_id"), values.alias("_values"))
+            .select("run_id", F.explode("_values").alias("cursor_value")).filter(F.col("cursor_value").isNotNull()))
+
+
+def carry_cursors(stretches: DataFrame, hits: DataFrame) -> DataFrame:
+    """Fold the cursor through the runs of each stretch.
+
+    ``hits`` holds ``(run_id, cursor_value, hit_seq)``: the first trimmed page of a run holding a
+    possible cursor value.  Returns per run ``(brand_id, category_id, run_id, started_at,
+    cursor_in_force, hit_seq, new_cursor, new_cursor_at)``.
+    """
+    rows = stretches.withColumn("first_run", F.col("runs")[0]["run_id"])
+    entry = F.struct(F.struct("run_id", "cursor_value"), "hit_seq")
+    found = (rows.select("first_run", F.explode(F.col("runs")["run_id"]).alias("run_id")).join(hits, "run_id")
+             .groupBy("first_run").agg(F.map_from_entries(F.collect_list(entry)).alias("hits")))
+    rows = rows.join(found, "first_run", "left")
+    out_type = ("array<struct<run_id:bigint,started_at:timestamp,cursor_in_force:bigint,hit_seq:bigint,"
+                "new_cursor:bigint,new_cursor_at:timestamp>>")
+    init = F.struct(F.col("start")["cursor"].alias("cursor"), F.col("start")["updated_at"].alias("updated_at"), F.array().cast(out_type).alias("out"))
 
     def step(acc: Column, x: Column) -> Column:
         c = acc["cursor"]
-        hit_seq = F.when(c.isNotNull(), F.try_element_at(x["hits"], c))
+        hit_seq = F.when(c.isNotNull(), F.try_element_at("hits", F.struct(x["run_id"].alias("run_id"), c.alias("cursor_value"))))
         advance = x["page1_kept"] & ~(x["ended_by_failure"] & hit_seq.isNull())
         new_c = F.when(advance, x["page1_first_id"]).otherwise(c)
         new_at = F.when(advance, x["page1_captured_at"]).otherwise(acc["updated_at"])
-        rec = F.struct(x["run_id"].alias("run_id"), c.alias("cursor_in_force"), hit_seq.alias("hit_seq"),
-                       new_c.alias("new_cursor"))
-        return F.struct(new_c.alias("cursor"), new_at.alias("updated_at"),
-                        F.array_append(acc["out"], rec).alias("out"))
+        rec = F.struct(x["run_id"].alias("run_id"), x["started_at"].alias("started_at"), c.alias("cursor_in_force"),
+                       hit_seq.alias("hit_seq"), new_c.alias("new_cursor"), new_at.alias("new_cursor_at"))
+        return F.struct(new_c.alias("cursor"), new_at.alias("updated_at"), F.array_append(acc["out"], rec).alias("out"))
+
+    return rows.select(*PAIR, F.inline(F.aggregate("runs", init, step)["out"]))
+
 
-    folded = per_pair.select(*PAIR, F.aggregate("runs", init, step).alias("f"), F.size("runs").alias("n_runs"))
-    per_run = folded.select(F.inline(F.col("f")["out"]))
-    final = folded.select(*PAIR, F.col("f")["cursor"].alias("last_seen_item_id"),
-                          F.col("f")["updated_at"].alias("updated_at"), "n_runs")
-    return per_run, final
+def last_cursors(per_run: DataFrame) -> DataFrame:
+    """Cursor of each pair after its last run, and the number of runs."""
+    last = F.max_by(F.struct("new_cursor", "new_cursor_at"), F.struct("started_at", "run_id"))
+    return (per_run.groupBy(*PAIR).agg(last.alias("_l"), F.count("*").alias("n_runs"))
+            .select(*PAIR, F.col("_l")["new_cursor"].alias("last_seen_item_id"), F.col("_l")["new_cursor_at"].alias("updated_at"), "n_runs"))
 
 
-def delta_collection(pages: DataFrame, cursors: DataFrame, facts: DataFrame | None = None,
-                     materialize=None) -> dict[str, DataFrame]:
-    """Delta collection over every landed run.
+def delta_collection(pages: DataFrame | None, cursors: DataFrame, facts: DataFrame | None = None,
+                     materialize=lambda df: df) -> dict[str, DataFrame]:
+    """Delta collection over every run of ``pages``, or of their :func:`page_facts` if given.
 
     Returns ``pages`` (page summaries), ``runs`` (run summaries with cursor in force and hit),
     ``kept_pages`` (page keys whose items are collected), ``items`` (item rows of kept pages)
-    and ``cursors`` (final per pair).  ``facts`` may be passed in when the caller has already
-    materialised :func:`page_facts`; ``materialize`` (for example a checkpoint) is applied to
-    the small per-run fold result, which every output depends on.
+    and ``cursors`` (final per pair).  ``materialize`` (for example a checkpoint) is applied to
+    the small per-run result, which every output depends on.
     """
     facts = page_facts(pages) if facts is None else facts
     summary = facts.drop("entries", "body_head")
     runs = run_summary(summary)
     trimmed = trimmed_pages(summary, runs)
     items = fact_items(facts.join(trimmed.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
-    ids = items.filter(F.col("id").isNotNull()).select(*PAGE_KEY, *PAIR, "id")
-    start = initial_cursors(cursors).select(*PAIR, F.col("last_seen_item_id").alias("cursor_value"))
-    firsts = runs.filter("page1_kept").select(*PAIR, F.col("page1_first_id").alias("cursor_value"))
-    candidates = start.unionByName(firsts).filter(F.col("cursor_value").isNotNull()).distinct()
-    hits = (ids.join(candidates, [ids.brand_id == candidates.brand_id, ids.category_id == candidates.category_id,
-                                  ids.id == candidates.cursor_value])
+    stretches = materialize(run_stretches(runs, cursors))
+    possible = possible_cursors(stretches).withColumnRenamed("run_id", "_run")
+    hits = (items.select("run_id", "page_seq", "id").join(possible, (F.col("run_id") == F.col("_run")) & (F.col("id") == F.col("cursor_value")))
             .groupBy("run_id", "cursor_value").agg(F.min("page_seq").alias("hit_seq")))
-    per_run, final = carry_cursors(runs, hits, cursors)
-    if materialize is not None:
-        per_run, final = materialize(per_run), materialize(final)
-    runs_out = runs.join(per_run, "run_id", "left")
+    per_run = materialize(carry_cursors(stretches, hits))
+    runs_out = runs.join(per_run.drop(*PAIR, "started_at"), "run_id", "left")
     kept = (trimmed.join(per_run.select("run_id", "hit_seq"), "run_id")
             .filter(F.col("hit_seq").isNull() | (F.col("page_seq") <= F.col("hit_seq")))
             .select(*PAGE_KEY, *PAIR))
     kept_items = items.join(kept.select(*PAGE_KEY), PAGE_KEY, "left_semi")
-    return {"pages": summary, "runs": runs_out, "kept_pages": kept, "items": kept_items, "cursors": final}
+    return {"pages": summary, "runs": runs_out, "kept_pages": kept, "items": kept_items, "cursors": last_cursors(per_run)}
 
 
 def final_cursor_table(cursors: DataFrame, final: DataFrame) -> DataFrame:

@@ -92,9 +92,10 @@ def price_eur(choice: Column) -> Column:
     return F.when(J.is_number(x) & (v != 0), v / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
-def explode_articles(products: DataFrame, domain: Column | None = None) -> DataFrame:
-    """One row per choice of each product (products without choices give none), with the
-    product's context.  ``domain`` replaces the payload's ``_domain`` when given."""
+def explode_articles(products: DataFrame, domain: Column | None = None, keep_all: bool = False) -> DataFrame:
+    """One row per choice of each product (products without choices give none, or with
+    ``keep_all`` one without ``choice_pos``), with the product's context.  ``domain`` replaces the
+    payload's ``_domain`` when given."""
     p = F.col("product")
     dom = domain if domain is not None else J.text_or_default(J.get(p, "$._domain"))
     base = products.select(*[c for c in products.columns if c != "product"],
@@ -102,7 +103,8 @@ def explode_articles(products: DataFrame, domain: Column | None = None) -> DataF
                            J.text_or_default(J.get(p, "$.title")).alias("product_title"),
                            J.text_or_default(J.get(p, "$.slug")).alias("product_slug"),
                            dom.alias("domain"),
-                           F.posexplode(J.array_of(p, "$.choices")).alias("choice_pos", "c"))
+                           F.posexplode_outer(J.array_of(p, "$.choices")).alias("choice_pos", "c"))
+    base = base if keep_all else base.filter(F.col("choice_pos").isNotNull())
     c = F.col("c")
 
     def text(key: str) -> Column:

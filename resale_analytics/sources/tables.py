@@ -10,10 +10,12 @@ MARKETPLACE_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``{base}/{name}.parquet``; Parquet keeps filters and projections at the scan.
-
-    Payloads may repeat a key inside an object, which JSON allows; the last value then counts.
-    """
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Payloads may repeat a key inside an object, which JSON allows; the last value then counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read ``{base}/{name}.parquet``; Parquet keeps filters and projections at the scan."""
+    allow_repeated_keys(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

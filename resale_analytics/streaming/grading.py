@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.operators.grading import grade_pages
-from resale_analytics.session import latest_version
-from resale_analytics.streaming.common import batch_committed, run_available, stream_table, write_batch
+from resale_analytics.streaming.common import PLACE, read_batches, read_last_batch, run_available, stream_table, write_batch
 
 GRADE_SCHEMA = "url string, fetched_at timestamp, condition string"
 
@@ -26,29 +25,19 @@ def merge_grades(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def run_condition_grading(spark: SparkSession, source: str, out_dir: str,
-                          max_files_per_trigger: int | None = None) -> dict:
+                          max_files_per_trigger: int | None = None) -> dict[str, str]:
     paths = {"log": f"{out_dir}/graded", "current": f"{out_dir}/current", "checkpoint": f"{out_dir}/_checkpoint"}
-    pages = stream_table(spark, source, max_files_per_trigger)
+    pages = stream_table(spark, source, max_files_per_trigger).drop(*PLACE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        graded = grade_pages(batch)
-        write_batch(graded, paths["log"], batch_id)
-        target = f"{paths['current']}/version={batch_id}"
-        if batch_committed(spark, target):
-            return
-        prev = latest_version(spark, paths["current"], "version")
-        base = (spark.createDataFrame([], GRADE_SCHEMA) if prev is None else
-                spark.read.parquet(paths["current"]).filter(F.col("version") == prev).drop("version"))
-        merged = merge_grades(base, spark.read.parquet(f"{paths['log']}/batch_id={batch_id}"))
-        merged.write.mode("append").parquet(target)
+        write_batch(grade_pages(batch), paths["log"], batch_id)
+        graded = read_batches(spark, paths["log"], GRADE_SCHEMA, before=batch_id + 1, since=batch_id).drop("batch_id")
+        before = read_last_batch(spark, paths["current"], GRADE_SCHEMA, before=batch_id)
+        write_batch(merge_grades(before, graded), paths["current"], batch_id)
 
     run_available(pages, handle, paths["checkpoint"])
     return paths
 
 
-def read_current_grades(spark: SparkSession, paths: dict) -> DataFrame:
-    version = latest_version(spark, paths["current"], "version")
-    if version is None:
-        return spark.createDataFrame([], GRADE_SCHEMA)
-    return spark.read.parquet(paths["current"]).filter(F.col("version") == version).drop("version").select(
-        "url", "fetched_at", "condition")
+def read_current_grades(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    return read_last_batch(spark, paths["current"], GRADE_SCHEMA)

@@ -1,11 +1,8 @@
 """Streaming daily snapshots of search listings.
 
-Each batch stages its new pages, recomputes the daily snapshots of the brands it touched
-from their staged pages, and writes them partitioned by brand and date with dynamic
-partition overwrite: a later same-day run replaces that day's snapshot and other dates
-stay as they are.  A date that loses its last run (a late page moved the run to an earlier
-day) is overwritten with a placeholder row that readers skip.  Staging keeps one copy of each landed row (stateful de-duplication on
-all columns, the payload represented by its digest).
+Each page is parsed once, into its listings' ids.  A batch then compares which run every date of its
+brands shows before and after it: only dates that show another run, or a run that got new pages, are
+written, each replacing its (brand, date) partition.  The files of all other dates stay.
 """
 
 from __future__ import annotations
@@ -13,45 +10,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resale_analytics.operators.common import payload_digest
-from resale_analytics.session import folder_exists
 from resale_analytics.sources import snapshots
-from resale_analytics.streaming.common import run_available, stream_table, write_batch
+from resale_analytics.streaming.common import PLACE, columns_of, first_deliveries, read_batches, run_available, stream_table, write_batch
 
+DATE = ["brand_id", "snapshot_date"]
 
-def run_daily_snapshots(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> dict:
-    paths = {"staged": f"{out_dir}/staged_pages", "snapshots": f"{out_dir}/snapshots",
-             "checkpoint": f"{out_dir}/_checkpoint"}
-    raw = stream_table(spark, source, max_files_per_trigger)
-    cols = [c for c in raw.columns if c != "payload"]
-    pages = raw.withColumn("_digest", payload_digest(F.col("payload"))).dropDuplicates([*cols, "_digest"]).drop("_digest")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, paths["staged"], batch_id)
-        staged = spark.read.parquet(paths["staged"]).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{paths['staged']}/batch_id={batch_id}").select("brand_id").distinct()
-        rows = snapshots.daily_snapshot_rows(staged.join(touched, "brand_id", "left_semi"))
-        snapshots.write_dated(rows.unionByName(_emptied_dates(spark, paths["snapshots"], touched, rows)),
-                              paths["snapshots"])
-
-    run_available(pages, handle, paths["checkpoint"])
-    return paths
+def changed_dates(pages: DataFrame, batch_id: int) -> DataFrame:
+    """``(brand_id, snapshot_date, run_id)`` of the snapshots that a batch changes.
+
+    ``pages`` has the pages up to this batch.  A date whose only run moved to another one, because a
+    late page was captured earlier, has no ``run_id`` any more.
+    """
+    new = pages.filter(F.col("batch_id") == batch_id).select("run_id", "brand_id").distinct()
+    pages = pages.join(new.select("brand_id").distinct(), "brand_id", "left_semi")
+    after = snapshots.shown_runs(pages)
+    before = snapshots.shown_runs(pages.filter(F.col("batch_id") < batch_id)).withColumnRenamed("run_id", "_before")
+    grown = new.select(F.col("run_id").alias("_grown"))
+    return (after.join(before, DATE, "full").join(grown, F.col("run_id") == F.col("_grown"), "left")
+            .filter(F.col("_grown").isNotNull() | ~F.col("run_id").eqNullSafe(F.col("_before"))).select(*DATE, "run_id"))
 
 
-def _emptied_dates(spark: SparkSession, folder: str, touched: DataFrame, rows: DataFrame) -> DataFrame:
-    """Placeholder rows (``pos`` null) for written (brand, date) snapshots of touched brands
-    that no run occupies any more, e.g. after a late page moved a run to an earlier day; the
-    dynamic overwrite then replaces the stale copy and readers skip the placeholder."""
-    placeholder = rows.limit(0)
-    if not folder_exists(spark, folder):
-        return placeholder
-    written = spark.read.parquet(folder).select("brand_id", "snapshot_date").distinct().join(touched, "brand_id",
-                                                                                              "left_semi")
-    stale = written.join(rows.select("brand_id", "snapshot_date").distinct(), ["brand_id", "snapshot_date"], "left_anti")
-    cols = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c not in ("brand_id", "snapshot_date")}
-    return stale.select("brand_id", "snapshot_date", *[v.alias(k) for k, v in cols.items()]).select(*rows.columns)
+def run_daily_snapshots(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> dict[str, str]:
+    """Keep one snapshot for each brand and day of the pages landed at ``source``."""
+    paths = {name: f"{out_dir}/{name}" for name in ("page_keys", "page_items", "snapshots", "_checkpoint")}
+    stream = stream_table(spark, source, max_files_per_trigger)
+    columns = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in stream.columns if c not in PLACE]
+    stream = stream.withColumn("_digest", F.sha2(F.concat_ws("\1", *columns), 256))  # pages are copies if all columns are equal
+    schema = columns_of(snapshots.page_items(spark.createDataFrame([], stream.schema)))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, ["_digest"], paths["page_keys"], batch_id)
+        write_batch(snapshots.page_items(fresh), paths["page_items"], batch_id)
+        pages = read_batches(spark, paths["page_items"], schema, before=batch_id + 1)
+        items = pages.select(F.col("run_id").alias("_run"), "captured_at", F.inline("items"))
+        # A date without listings gets one row without a position, which replaces what it held.
+        rows = changed_dates(pages, batch_id).join(items, F.col("run_id") == F.col("_run"), "left").drop("_run")
+        snapshots.write_dated(rows, paths["snapshots"])
+
+    run_available(stream, handle, paths["_checkpoint"])
+    return paths
 
 
-def read_snapshots(spark: SparkSession, paths: dict) -> DataFrame:
-    return snapshots.read_partitioned(spark, paths["snapshots"]).filter(F.col("pos").isNotNull()).select("brand_id", "snapshot_date", "run_id", "captured_at", "pos",
-                                                         "item_id")
+def read_snapshots(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Listings of all current snapshots."""
+    return (snapshots.read_partitioned(spark, paths["snapshots"]).filter(F.col("pos").isNotNull())
+            .select("brand_id", "snapshot_date", "run_id", "captured_at", "pos", "item_id"))

@@ -28,7 +28,7 @@ def test_catalog_ingest_restart_and_redelivery(spark, scratch):
     got = rows(ingest.read_table_output(spark, paths).select("run_id", "page_seq", "pos", "id"))
     want = rows(catalog.flatten_catalog_items(pages).select("run_id", "page_seq", "pos", "id"))
     assert got == want
-    assert spark.read.parquet(paths["quarantine"]).count() == 1
+    assert ingest.read_quarantine(spark, paths).count() == 1
 
 
 def test_catalog_delta_stream_equals_batch(spark, scratch):
@@ -89,7 +89,7 @@ def test_sheet_ingest_equals_batch_articles(spark, scratch):
     want = rows(sheets.explode_articles(sheets.sheet_products(pages)).select(
         "run_id", "offset", "pos", "choice_pos", "article_id"))
     assert got == want and len(got) == 6
-    assert spark.read.parquet(paths["quarantine"]).count() == 1
+    assert ingest.read_quarantine(spark, paths).count() == 1
 
 
 def test_streams_equal_batch_jobs_on_landed_sample(spark, sf001):
