@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands before a number that was kept as text; Unicode reserves it for such internal use.
+MARK = "\ufdd0"
+# What lies between two numbers of a JSON text, strings taken whole, and then a number that is a value.
+NUMBER = (r"""\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)"""
+          r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|[ \t\r\n]*+:)")
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -24,6 +29,15 @@ def parse(text: Column) -> Column:
     return F.get(F.get(F.filter(F.array(elements), lambda a: F.size(a) == 2), 0), 0)
 
 
+def parse_exact(text: Column) -> Column:
+    """Like :func:`parse`, with every number kept as it is written (``12.50`` stays ``12.50``).
+
+    VARIANT would keep the value only, so numbers go in as marked text.  The functions below that ask
+    for the type or text of a value know the mark; other ways to read a number don't.
+    """
+    return parse(F.regexp_replace(text, F.lit(NUMBER), F.lit(f'$1"{MARK}$2"')))
+
+
 def looks_like_object(text: Column) -> Column:
     """True when the text starts, after JSON white space, with ``{``."""
     return text.rlike(r"^[ \t\r\n]*\{")
@@ -59,12 +73,16 @@ def kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
+def _is_marked(x: Column) -> Column:
+    return F.startswith(F.try_variant_get(x, "$", "string"), F.lit(MARK))
+
+
 def is_number(x: Column) -> Column:
-    return F.coalesce(kind(x).rlike(NUMBER_TYPES), F.lit(False))
+    return F.coalesce(kind(x).rlike(NUMBER_TYPES) | ((kind(x) == "STRING") & _is_marked(x)), F.lit(False))
 
 
 def is_string(x: Column) -> Column:
-    return F.coalesce(kind(x) == "STRING", F.lit(False))
+    return F.coalesce((kind(x) == "STRING") & ~_is_marked(x), F.lit(False))
 
 
 def is_true(x: Column) -> Column:
@@ -75,7 +93,19 @@ def is_true(x: Column) -> Column:
 def as_text(x: Column) -> Column:
     """Text form of a value: strings as they are, numbers and booleans as JSON text,
     objects and arrays as JSON, JSON null and missing values as null."""
-    return F.try_variant_get(x, "$", "string")
+    text = F.try_variant_get(x, "$", "string")
+    return F.when(F.contains(text, F.lit(MARK)), F.regexp_replace(text, f'"{MARK}([^"]*)"|{MARK}', "$1")).otherwise(text)
+
+
+def number_or_null(x: Column) -> Column:
+    """A JSON number as DOUBLE; any other type gives null."""
+    return F.when(is_number(x), as_text(x).try_cast("double"))
+
+
+def whole_or_null(x: Column) -> Column:
+    """A number, or the text of one, as BIGINT without its fraction."""
+    text = as_text(x)
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
 
 
 def text_or_default(x: Column, default: str = "") -> Column:
@@ -94,4 +124,4 @@ def boolean_or_null(x: Column) -> Column:
 
 
 def string_or_null(x: Column) -> Column:
-    return F.when(kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    return F.when(is_string(x), F.try_variant_get(x, "$", "string"))

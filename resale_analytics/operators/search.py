@@ -35,7 +35,8 @@ def usable_search_pages(pages: DataFrame) -> DataFrame:
 
 
 def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Column]] | None = None,
-                    page_columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+                    page_columns: list[str] | None = None, dedupe: bool = True,
+                    parse: Callable[[Column], Column] = J.parse) -> DataFrame:
     """One row per item of every distinct usable search page.
 
     ``fields`` maps output names to functions of the item VARIANT; with no fields the item
@@ -43,7 +44,7 @@ def search_listings(pages: DataFrame, fields: dict[str, Callable[[Column], Colum
     """
     keep = page_columns or ["run_id", "brand_id", "link", *PATH_COLUMNS, "page", "captured_at"]
     ok = (F.col("status") == 200) & J.looks_like_object(F.col("payload"))
-    items = F.when(ok, J.array_of(J.parse(F.col("payload")), "$.items"))
+    items = F.when(ok, J.array_of(parse(F.col("payload")), "$.items"))
     digested = pages.withColumn("_digest", payload_digest(F.col("payload")))
     exploded = (digested.select(*PAGE_COLUMNS, "_digest", F.posexplode_outer(items).alias("pos", "item"))
                 .filter(F.col("pos").isNotNull()))
@@ -141,13 +142,13 @@ def facet_values(item: Column) -> Column:
         pair("sold", J.as_text(J.get(item, "$.sold"))),
         pair("discount", J.as_text(J.get(item, "$.discount.percentage"))),
     )
-    both = F.concat(scalar, F.transform(color_names, lambda n: pair("color", n)))
+    both = F.concat(scalar, F.coalesce(F.transform(color_names, lambda n: pair("color", n)), F.array()))
     return F.filter(both, lambda p: p["value"].isNotNull())
 
 
 def facet_counts(pages: DataFrame) -> DataFrame:
     """Listing counts per brand, facet and value (one pass, partial aggregation map-side)."""
-    listings = search_listings(pages, {"facets": facet_values}, ["brand_id"])
+    listings = search_listings(pages, {"facets": facet_values}, ["brand_id"], parse=J.parse_exact)
     return (listings.select("brand_id", F.inline("facets"))
             .groupBy("brand_id", "facet", "value").agg(F.count(F.lit(1)).alias("listing_count")))
 

@@ -39,7 +39,7 @@ def envelope(payload: Column, doc: Column) -> tuple[Column, Column]:
 
     def total_or_length(key: str, arr: Column) -> Column:
         t = J.get(doc, f"$.{key}")
-        return F.when(t.isNotNull(), J.get(t, "$", "bigint")).otherwise(F.size(arr).cast("bigint"))
+        return F.when(t.isNotNull(), J.whole_or_null(t)).otherwise(F.size(arr).cast("bigint"))
 
     total = (F.when(is_obj & has_results, total_or_length("total", results))
              .when(is_obj & has_hits, total_or_length("estimatedTotalHits", hits))
@@ -62,7 +62,7 @@ def sheet_products(pages: DataFrame, fields: dict[str, Callable[[Column], Column
     ``total`` and the requested fields of the product VARIANT (or ``product`` itself)."""
     keep = page_columns or ["run_id", "brand_name", "offset", "page_limit", "captured_at"]
     parsed = pages.select(*keep, *[c for c in PAGE_KEY if c not in keep], "payload",
-                          F.when(F.col("status") == 200, J.parse(F.col("payload"))).alias("doc"))
+                          F.when(F.col("status") == 200, J.parse_exact(F.col("payload"))).alias("doc"))
     batch, total = envelope(F.col("payload"), F.col("doc"))
     exploded = (parsed.select(*keep, *[c for c in PAGE_KEY if c not in keep], total.alias("total"),
                               F.posexplode_outer(batch).alias("pos", "product"))
@@ -87,9 +87,8 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
 
 def price_eur(choice: Column) -> Column:
     """Article price in euros: a non-zero JSON number over 100, otherwise 0."""
-    x = J.get(choice, "$.price")
-    v = J.get(x, "$", "double")
-    return F.when(J.is_number(x) & (v != 0), v / F.lit(100.0)).otherwise(F.lit(0.0))
+    v = J.number_or_null(J.get(choice, "$.price"))
+    return F.when(v != 0, v / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
 def explode_articles(products: DataFrame, domain: Column | None = None, keep_all: bool = False) -> DataFrame:
@@ -132,7 +131,7 @@ def explode_articles(products: DataFrame, domain: Column | None = None, keep_all
 def fill_defaults(products: DataFrame) -> DataFrame:
     """The sheet default rule on three choice fields, with where ``sub_category`` came from."""
     rows = products.select(*[x for x in products.columns if x != "product"],
-                           F.posexplode(J.array_of(F.col("product"), "$.choices")).alias("choice_pos", "c"))
+                           F.posexplode_outer(J.array_of(F.col("product"), "$.choices")).alias("choice_pos", "c")).filter("choice_pos is not null")
     sub = J.get(F.col("c"), "$.sub_category")
     origin = (F.when(sub.isNull(), "absent").when(F.is_variant_null(sub), "null")
               .when(J.is_string(sub) & (J.get(sub, "$", "string") == ""), "empty").otherwise("value"))
