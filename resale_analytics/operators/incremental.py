@@ -182,11 +182,11 @@ def final_cursor_table(cursors: DataFrame, final: DataFrame) -> DataFrame:
                 .alias("updated_at")))
 
 
-def delta_pages(pages: DataFrame, cursors: DataFrame, max_pages: int = 10) -> DataFrame:
+def delta_pages(pages: DataFrame | None, cursors: DataFrame, max_pages: int = 10, facts: DataFrame | None = None) -> DataFrame:
     """Pages of each run up to and including the first holding the stored cursor (the cursor
-    is not carried between runs here); no cursor or no hit keeps every page.  One parse per
-    page: page rows and item ids both come from the page facts."""
-    facts = page_facts(pages).filter(~F.col("failed") & F.col("page_seq").between(1, max_pages))
+    is not carried between runs here); no cursor or no hit keeps every page.  Page rows and item
+    ids both come from the page facts: stored ``facts`` save reading the payloads again."""
+    facts = (page_facts(pages) if facts is None else facts).filter(~F.col("failed") & F.col("page_seq").between(1, max_pages))
     ids = fact_items(facts).select(*PAGE_KEY, *PAIR, "id").filter(F.col("id").isNotNull())
     cur = initial_cursors(cursors).filter(F.col("last_seen_item_id").isNotNull())
     hit_pages = (ids.join(cur, [ids.brand_id == cur.brand_id, ids.category_id == cur.category_id,
@@ -197,10 +197,11 @@ def delta_pages(pages: DataFrame, cursors: DataFrame, max_pages: int = 10) -> Da
             .select(*PAGE_KEY, *PAIR, F.coalesce(F.col("page_seq") == F.col("hit_seq"), F.lit(False)).alias("hit")))
 
 
-def advance_cursor(pages: DataFrame, cursors: DataFrame) -> DataFrame:
+def advance_cursor(pages: DataFrame | None, cursors: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Next cursor per pair from the latest run only: the first id of its page 1, held when
-    the run had a failed page or page 1 is missing or empty."""
-    summary = page_summary(pages)
+    the run had a failed page or page 1 is missing or empty.  A stored :func:`page_summary` saves
+    reading the payloads again."""
+    summary = page_summary(pages) if summary is None else summary
     latest = (run_summary(summary).groupBy(*PAIR)
               .agg(F.max_by(F.struct("run_id", "any_failed", "page1_kept", "page1_first_id", "page1_captured_at"),
                             F.struct("started_at", "run_id")).alias("r")))

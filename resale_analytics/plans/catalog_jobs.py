@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.operators import catalog, incremental, listings, quality, sheets
 from resale_analytics.session import checkpoint_frame, folder_exists, fresh_output_dir, latest_version
-from resale_analytics.sources import landed
+from resale_analytics.sources import batches, landed
 from resale_analytics.sources.tables import read_table
 
 # Default sweep parameters: pages per category in full mode, and the brand and the first
@@ -15,6 +15,8 @@ from resale_analytics.sources.tables import read_table
 FULL_SWEEP_PAGES = 10
 # Where categories that the taxonomy lacks come in a sweep: last.
 UNKNOWN_POSITION = (1 << 31) - 1
+SWEEP_SCHEMA = ("brand_id bigint, category_id bigint, taxonomy_pos int, category_name string, run_id bigint, page_seq bigint, "
+                "pos int, item_id bigint")
 FILTER_BRANDS = [7391]
 FILTER_TAXONOMY_POSITIONS_BELOW = 10
 
@@ -159,20 +161,29 @@ def distinct_categories(spark: SparkSession, base: str) -> DataFrame:
     return ids.select("category_id", F.row_number().over(Window.orderBy("category_id")).cast("int").alias("ord"))
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, for plans that read it several times."""
+    folder = fresh_output_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def delta_pages(spark: SparkSession, base: str) -> DataFrame:
-    return incremental.delta_pages(_pages(spark, base), read_table(spark, base, "catalog_cursors"))
+    facts = _stored(incremental.page_facts(_pages(spark, base)).drop("body_head"), "page_facts")
+    return incremental.delta_pages(None, read_table(spark, base, "catalog_cursors"), facts=facts)
 
 
 def advance_cursor(spark: SparkSession, base: str) -> DataFrame:
     """Cursor table job: computes the next cursors, writes them, returns the written table."""
     out = fresh_output_dir(spark, "catalog_cursors")
-    nxt = incremental.advance_cursor(_pages(spark, base), read_table(spark, base, "catalog_cursors"))
+    summary = _stored(incremental.page_summary(_pages(spark, base)), "page_summary")
+    nxt = incremental.advance_cursor(None, read_table(spark, base, "catalog_cursors"), summary)
     nxt.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def trim_page_run(spark: SparkSession, base: str) -> DataFrame:
-    summary = incremental.page_summary(_pages(spark, base))
+    summary = _stored(incremental.page_summary(_pages(spark, base)), "page_summary")
     runs = incremental.run_summary(summary)
     cat = incremental.trimmed_pages(summary, runs).select(
         F.lit("catalog").alias("feed"), "run_id", F.col("page_seq").alias("page_ref"))
@@ -280,31 +291,30 @@ def full_sweep_rows(pages: DataFrame, taxonomy: DataFrame, max_pages: int = FULL
 
 
 def run_catalog_full_sweep(rows: DataFrame, out_dir: str) -> str:
-    """Save the sweep in taxonomy order, one category at a time, noting each in ``progress``.
+    """Save the sweep in taxonomy order, one category at a time.
 
-    The rows are computed once and staged by category.  A restarted sweep skips the categories
-    noted, and of one that was stopped between its rows and its note it adds only missing rows.
+    The rows are computed once and staged by category.  Each category is a batch of the saved table,
+    so a restarted sweep goes on with the first one that is not there whole.
     """
     spark = rows.sparkSession
-    progress, saved, staging = f"{out_dir}/progress", f"{out_dir}/listings", fresh_output_dir(spark, "sweep_staging")
+    saved, staging = f"{out_dir}/listings", fresh_output_dir(spark, "sweep_staging")
     place = F.coalesce("taxonomy_pos", F.lit(UNKNOWN_POSITION)).alias("place")
     rows.withColumn("place", place).hint("rebalance", "place").write.partitionBy("place").parquet(staging)
-    staged = spark.read.schema("place int").parquet(staging)
-    done = spark.read.parquet(progress) if folder_exists(spark, progress) else spark.createDataFrame([], "place int")
-    todo = staged.select("place").distinct().join(done, "place", "left_anti").orderBy("place").collect()  # one per category
-    for (at,) in todo:
+    places = spark.read.schema("place int").parquet(staging).select("place").distinct()
+    todo = places.join(batches.commits(spark, saved), F.col("place") == F.col("batch_id"), "left_anti").orderBy("place")
+    for (at,) in todo.collect():  # one per category
         part = spark.read.schema(rows.schema).parquet(f"{staging}/place={at}")
-        part = _not_stored(part, saved, catalog.LISTING_KEY)
-        part.hint("rebalance", "brand_id").write.mode("append").partitionBy("brand_id").parquet(saved)
-        spark.createDataFrame([(at,)], "place int").write.mode("append").parquet(progress)
+        batches.write_batch(part.hint("rebalance", "brand_id"), saved, at, ["brand_id"])
     return saved
 
 
+def read_full_sweep(spark: SparkSession, path: str) -> DataFrame:
+    return batches.read_batches(spark, path, SWEEP_SCHEMA).drop("batch_id")
+
+
 def catalog_full_sweep(spark: SparkSession, base: str) -> DataFrame:
     rows = full_sweep_rows(_pages(spark, base), read_table(spark, base, "catalog_taxonomy"))
-    path = run_catalog_full_sweep(rows, fresh_output_dir(spark, "catalog_full_sweep"))
-    return read_by_brand(spark, path).select("brand_id", "category_id", "taxonomy_pos", "category_name", "run_id",
-                                           "page_seq", "pos", "item_id")
+    return read_full_sweep(spark, run_catalog_full_sweep(rows, fresh_output_dir(spark, "catalog_full_sweep")))
 
 
 def scan_landed_pages(spark: SparkSession, base: str) -> DataFrame:

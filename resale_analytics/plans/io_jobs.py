@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resale_analytics.operators import pricing
-from resale_analytics.plans.sheet_jobs import ARTICLE_FILE_COLUMNS, export_articles
+from resale_analytics.plans.sheet_jobs import export_articles, run_sheet_export
 from resale_analytics.session import fresh_output_dir
 from resale_analytics.sources import csv_io
 from resale_analytics.sources.tables import read_table
@@ -27,9 +26,6 @@ def scan_csv_price_list(spark: SparkSession, base: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the article file and the price summary file; return the article file read back."""
-    out = fresh_output_dir(spark, "sheet_csv_export")
-    articles = export_articles(spark, base)
-    csv_io.write_csv(articles.select(*ARTICLE_FILE_COLUMNS), f"{out}/articles")
-    csv_io.write_csv(pricing.price_summary(articles), f"{out}/price_summary")
-    back = csv_io.read_csv(spark, f"{out}/articles", ARTICLE_CSV_SCHEMA)
+    paths = run_sheet_export(export_articles(spark, base), fresh_output_dir(spark, "sheet_csv_export"))
+    back = csv_io.read_csv(spark, paths["articles_csv"], ARTICLE_CSV_SCHEMA)
     return back.select("product_id", "article_id", "article_title", "price_eur", "state", "description")

@@ -73,7 +73,9 @@ def flatten_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, base: str) -> DataFrame:
-    return flatten.widen_across(flattened_listings(_pages(spark, base), ["run_id", "captured_at"]))
+    folder = fresh_output_dir(spark, "flattened_listings")
+    flattened_listings(_pages(spark, base), ["run_id", "captured_at"]).write.parquet(folder)
+    return flatten.widen_across(spark.read.parquet(folder))
 
 
 def attach_taxonomy_names(spark: SparkSession, base: str) -> DataFrame:

@@ -50,9 +50,8 @@ def price_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, base: str) -> DataFrame:
-    """Articles joined to list prices, materialised once: the reports read it several times."""
-    joined = pricing.join_prices(export_articles(spark, base), read_table(spark, base, "price_list"), keep_cents=True)
-    return checkpoint_frame(spark, joined)
+    """Articles joined to list prices."""
+    return pricing.join_prices(export_articles(spark, base), read_table(spark, base, "price_list"), keep_cents=True)
 
 
 def join_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -64,8 +63,9 @@ def condition_price_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def condition_report(spark: SparkSession, base: str) -> DataFrame:
-    """Dense type-by-grade matrix in report order."""
-    return pricing.order_by_condition(pricing.condition_price_matrix(_joined(spark, base), dense=True))
+    """Dense type-by-grade matrix in report order.  It reads the join twice, so that is stored first."""
+    joined = checkpoint_frame(spark, _joined(spark, base))
+    return pricing.order_by_condition(pricing.condition_price_matrix(joined, dense=True))
 
 
 def collection_condition_analysis(spark: SparkSession, base: str) -> DataFrame:

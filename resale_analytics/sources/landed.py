@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from resale_analytics.functions import json_values as J
 from resale_analytics.functions.stamps import capture_stamp, iso_time, parse_stamp, truncate_to_second, utc_date
-from resale_analytics.session import folder_exists
+from resale_analytics.sources.batches import first_deliveries, last_batch, read_batches, with_places, write_batch
 
 PATH_PATTERN = r"^([^/]*)/([^/]*)/([^/]*)$"
 
@@ -45,31 +45,33 @@ def capture_stamps(pages: DataFrame) -> DataFrame:
                     utc_date(F.col("captured_at")).alias("capture_date"), parse_stamp(stamp).alias("stamp_back"))
 
 
+ARCHIVE_SCHEMA = ("run_id bigint, page_seq bigint, file_name string, payload string, "
+                  "brand_id bigint, category_id bigint")
+
+
 def archive_rows(pages: DataFrame) -> DataFrame:
-    doc = J.parse(F.col("payload"))
-    ok = pages.filter((F.col("status") == 200) & J.json_object(F.col("payload"), doc))
+    """Successful pages under the name that the collector's archive gives them."""
+    ok = pages.filter((F.col("status") == 200) & J.json_object(F.col("payload"), J.parse(F.col("payload"))))
     name = F.concat(capture_stamp(F.col("captured_at")), F.lit("_p"), F.col("page").cast("string"), F.lit(".json"))
-    return (ok.select("brand_id", "category_id", "run_id", "page_seq", name.alias("file_name"), "payload")
-            .dropDuplicates(["run_id", "page_seq"]))
+    return ok.select("run_id", "page_seq", name.alias("file_name"), "payload", "brand_id", "category_id")
 
 
 def archive_raw_pages(pages: DataFrame, archive_dir: str) -> None:
-    """Append successful payloads to a JSON-lines archive partitioned by brand and category.
-    Pages already in the archive are skipped, so appending the same pages again adds nothing."""
-    spark = pages.sparkSession
-    rows = archive_rows(pages)
-    if folder_exists(spark, archive_dir):
-        have = spark.read.json(archive_dir, schema=ARCHIVE_SCHEMA).select("run_id", "page_seq")
-        rows = rows.join(have, ["run_id", "page_seq"], "left_anti")
-    rows.hint("rebalance", "brand_id", "category_id").write.mode("append").partitionBy("brand_id", "category_id").json(archive_dir)
+    """Append successful payloads, read from Parquet files, to a JSON-lines archive by brand and category.
 
-
-ARCHIVE_SCHEMA = ("run_id bigint, page_seq bigint, file_name string, payload string, "
-                  "brand_id bigint, category_id bigint")
+    A small table of page keys beside the archive tells which pages it has, so appending the same
+    pages again adds nothing.  Neither the archive nor any payload is read or moved for that: each
+    task writes the pages it has read.
+    """
+    spark, keys = pages.sparkSession, f"{archive_dir}_keys"
+    last = last_batch(spark, keys)
+    number = 0 if last is None else last + 1
+    new = first_deliveries(with_places(pages), ["run_id", "page_seq"], keys, number, archive_dir)
+    write_batch(archive_rows(new), archive_dir, number, ["brand_id", "category_id"], "json")
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select(
+    return read_batches(spark, archive_dir, ARCHIVE_SCHEMA, format="json").select(
         "brand_id", "category_id", "run_id", "page_seq", "file_name", "payload")
 
 

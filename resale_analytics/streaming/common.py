@@ -1,27 +1,19 @@
 """Shared pieces of the streaming jobs.
 
-Landed tables are read as file streams.  A job keeps its output and its state in batch tables: each
-micro-batch writes its rows into a folder of its own and is then noted in the table's list of commits.
-Readers only see noted folders, so what a stopped batch left half-written never counts, and a batch
-that is replayed after its commit writes nothing.
+Landed tables are read as file streams.  A job keeps its output and its state in tables of batches
+(``sources.batches``), so a micro-batch that was stopped or is replayed leaves each row once.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from resale_analytics.session import folder_exists, fresh_output_dir
+from resale_analytics.sources.batches import with_places
 from resale_analytics.sources.tables import allow_repeated_keys
 
-COMMITS = "batch_id bigint, attempt string"
-#: Where a row of a stream comes from; tells copies of a page apart without their payloads.
-PLACE = ["_file", "_row"]
-
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream over a Parquet folder (or a single file), with the schema taken from the
@@ -32,8 +24,7 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.parquet(path if _is_folder(spark, path) else path + "*")
-            .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+    return with_places(reader.parquet(path if _is_folder(spark, path) else path + "*"))
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -42,66 +33,6 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return not files or not files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
-def _commits(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The attempt that counts for each batch."""
-    folder = f"{table_dir}_commits"
-    found = spark.read.schema(COMMITS).parquet(folder) if folder_exists(spark, folder) else spark.createDataFrame([], COMMITS)
-    return found.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows exactly once."""
-    spark = df.sparkSession
-    if not _commits(spark, table_dir).filter(F.col("batch_id") == batch_id).isEmpty():
-        return
-    attempt = f"try-{uuid.uuid4().hex}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{table_dir}_commits")
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str, before: int | None = None, since: int = 0) -> DataFrame:
-    """Rows of a table's committed batches with their ``batch_id``, from ``since`` and before ``before``."""
-    commits = _commits(spark, table_dir).filter(F.col("batch_id") >= since)
-    if before is not None:
-        commits = commits.filter(F.col("batch_id") < before)
-    schema = f"{schema}, {COMMITS}"
-    if not folder_exists(spark, table_dir):
-        return spark.createDataFrame([], schema).drop("attempt")
-    rows = spark.read.schema(schema).parquet(table_dir).filter(F.col("batch_id") >= since)
-    return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-
-def read_last_batch(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of a table's last committed batch, for tables that every batch writes whole."""
-    commits = _commits(spark, table_dir)
-    last = (commits if before is None else commits.filter(F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
-    return read_batches(spark, table_dir, schema, before=0 if last is None else last + 1, since=last or 0).drop("batch_id")
-
-
-def columns_of(df: DataFrame, *names: str) -> str:
-    """Schema text of the named columns, or of all."""
-    types = dict(df.dtypes)
-    return ", ".join(f"`{c}` {types[c]}" for c in names or df.columns)
-
-
-def first_deliveries(batch: DataFrame, key: list[str], keys_dir: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` came neither in an earlier batch nor earlier in this one.
-
-    Only keys and places are shuffled.  The keys are kept in the batch table ``keys_dir``; the few
-    rows that repeat a page are written down, so that Spark knows how few they are, and left out.
-    """
-    spark = batch.sparkSession
-    first = batch.groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("_place")).select(*key, "_place.*")
-    seen = read_batches(spark, keys_dir, columns_of(first), before=batch_id).select(*[F.col(c).alias(f"_seen{i}") for i, c in enumerate(key)])
-    new = first.join(seen, [F.col(c).eqNullSafe(F.col(f"_seen{i}")) for i, c in enumerate(key)], "left_anti")
-    write_batch(new, keys_dir, batch_id)
-    new = read_batches(spark, keys_dir, columns_of(first), before=batch_id + 1, since=batch_id)
-    folder = fresh_output_dir(spark, "repeated_deliveries")
-    batch.select(*PLACE).join(new.select(*PLACE), PLACE, "left_anti").write.parquet(folder)
-    return batch.join(spark.read.schema(columns_of(batch, *PLACE)).parquet(folder), PLACE, "left_anti").drop(*PLACE)
-
-
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> StreamingQuery:
     """Process everything landed so far, in micro-batches, and stop."""
@@ -111,9 +42,3 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query = writer.start()
     query.awaitTermination()
     return query
-
-
-def latest_per_key(df: DataFrame, key: list[str], order_col: str = "batch_id") -> DataFrame:
-    """Rows of each key from the highest ``order_col`` that holds the key."""
-    top = df.groupBy(*key).agg(F.max(order_col).alias("_top"))
-    return df.join(top, key).filter(F.col(order_col) == F.col("_top")).drop("_top")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from resale_analytics.operators import incremental
 from resale_analytics.plans.catalog_jobs import delta_listing_rows
 from resale_analytics.session import checkpoint_frame
-from resale_analytics.streaming.common import (columns_of, first_deliveries, latest_per_key, read_batches, run_available,
-                                               stream_table, write_batch)
+from resale_analytics.sources.batches import columns_of, first_deliveries, latest_per_key, read_batches, write_batch
+from resale_analytics.streaming.common import run_available, stream_table
 
 PAIR = incremental.PAIR
 LISTINGS = ("run_id bigint, brand_id bigint, category_id bigint, page_seq bigint, pos int, item_id bigint, title string, "

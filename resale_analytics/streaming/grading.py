@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.operators.grading import grade_pages
-from resale_analytics.streaming.common import PLACE, read_batches, read_last_batch, run_available, stream_table, write_batch
+from resale_analytics.sources.batches import PLACE, read_batches, read_last_batch, write_batch
+from resale_analytics.streaming.common import run_available, stream_table
 
 GRADE_SCHEMA = "url string, fetched_at timestamp, condition string"
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.operators import catalog, quality, sheets
-from resale_analytics.streaming.common import columns_of, first_deliveries, read_batches, run_available, stream_table, write_batch
+from resale_analytics.sources.batches import columns_of, first_deliveries, read_batches, write_batch
+from resale_analytics.streaming.common import run_available, stream_table
 
 ARTICLE_KEY = ["run_id", "offset", "pos", "choice_pos"]
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.sources import snapshots
-from resale_analytics.streaming.common import PLACE, columns_of, first_deliveries, read_batches, run_available, stream_table, write_batch
+from resale_analytics.sources.batches import PLACE, columns_of, first_deliveries, read_batches, write_batch
+from resale_analytics.streaming.common import run_available, stream_table
 
 DATE = ["brand_id", "snapshot_date"]
 

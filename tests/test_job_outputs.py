@@ -19,16 +19,28 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
 
 def test_archive_append_is_idempotent(spark, scratch):
     payload = json.dumps({"items": [{"id": 1, "title": "Été"}]}, ensure_ascii=False)
-    pages = catalog_pages(spark, [catalog_page(1, 1, payload), catalog_page(1, 2, "oops", status=500)])
-    landed.archive_raw_pages(pages, scratch)
-    landed.archive_raw_pages(pages, scratch)
-    rows = landed.read_archive(spark, scratch).collect()
+    first = [catalog_page(1, 1, payload), catalog_page(1, 2, "oops", status=500)]
+    archive = f"{scratch}/archive"
+    for i, rows in enumerate([first, first + first]):
+        catalog_pages(spark, rows).write.parquet(f"{scratch}/pages{i}")
+        landed.archive_raw_pages(spark.read.parquet(f"{scratch}/pages{i}"), archive)
+    rows = landed.read_archive(spark, archive).collect()
     assert len(rows) == 1 and json.loads(rows[0].payload) == json.loads(payload)
     assert rows[0].file_name.endswith("_p1.json")
-    raw = "".join(open(f, encoding="utf-8").read() for f in __import__("glob").glob(f"{scratch}/**/*.json", recursive=True))
+    raw = "".join(open(f, encoding="utf-8").read() for f in __import__("glob").glob(f"{archive}/**/brand_id=1/category_id=10/*.json", recursive=True))
     assert "Été" in raw
 
 
+def test_archive_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    catalog_pages(spark, [catalog_page(1, 1, items_payload([1]))]).write.parquet(f"{scratch}/first")
+    catalog_pages(spark, [catalog_page(1, n, items_payload([n])) for n in (1, 2)]).write.parquet(f"{scratch}/both")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(landed, "write_batch", lambda *a: None)  # the page keys are written, the pages never
+        landed.archive_raw_pages(spark.read.parquet(f"{scratch}/first"), f"{scratch}/archive")
+    landed.archive_raw_pages(spark.read.parquet(f"{scratch}/both"), f"{scratch}/archive")
+    assert sorted(r.page_seq for r in landed.read_archive(spark, f"{scratch}/archive").collect()) == [1, 2]
+
+
 def test_listing_merge_is_order_free_and_idempotent(spark, scratch):
     run1 = catalog_pages(spark, [catalog_page(1, 1, items_payload([1, 2]), minute=1)])
     run2 = catalog_pages(spark, [catalog_page(2, 1, json.dumps({"items": [{"id": 2, "title": "new"}, {"id": 3}]}),
@@ -69,18 +81,18 @@ def test_full_sweep_resumes_without_duplicates(spark, scratch):
     # A first sweep that stopped after its first category.
     catalog_jobs.run_catalog_full_sweep(rows.filter("taxonomy_pos = 0"), scratch)
     path = catalog_jobs.run_catalog_full_sweep(rows, scratch)
-    got = sorted((r.taxonomy_pos, r.item_id) for r in spark.read.parquet(path).collect())
+    got = sorted((r.taxonomy_pos, r.item_id) for r in catalog_jobs.read_full_sweep(spark, path).collect())
     assert got == [(0, 10), (0, 11), (1, 20), (1, 21), (2, 30), (2, 31)]
 
 
-def test_full_sweep_stopped_before_its_note(spark, scratch):
+def test_full_sweep_stopped_within_a_category(spark, scratch):
     pages = catalog_pages(spark, [catalog_page(1, 1, items_payload([1, 2]))])
     taxonomy = spark.createDataFrame([(0, 10, "a")], "taxonomy_pos int, category_id bigint, category_name string")
     rows = catalog_jobs.full_sweep_rows(pages, taxonomy)
-    # The rows were saved, their note in the progress table was not.
-    rows.write.partitionBy("brand_id").parquet(f"{scratch}/listings")
+    # Some rows of the category were saved, then the job stopped.
+    rows.filter("pos = 0").write.partitionBy("brand_id").parquet(f"{scratch}/listings/batch_id=0/attempt=try-stopped")
     path = catalog_jobs.run_catalog_full_sweep(rows, scratch)
-    assert sorted(r.item_id for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert sorted(r.item_id for r in catalog_jobs.read_full_sweep(spark, path).collect()) == [1, 2]
 
 
 def test_read_landed_files_recovers_path_fields(spark, scratch):

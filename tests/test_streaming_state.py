@@ -7,8 +7,8 @@ from builders import CURSOR_SCHEMA, TAXONOMY_SCHEMA, catalog_page, catalog_pages
 from resale_analytics.operators import incremental
 from resale_analytics.plans.catalog_jobs import delta_listing_rows
 from resale_analytics.sources import snapshots as snap
+from resale_analytics.sources.batches import read_batches
 from resale_analytics.streaming import delta, ingest, snapshots
-from resale_analytics.streaming.common import read_batches
 
 
 def land(df, folder):
