@@ -8,6 +8,7 @@ is stored whole; the others are revisit records that refer to it.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -28,40 +29,55 @@ DICTIONARY_MAGIC = 0x184D2A5D
 #: Bytes of records that train a file's dictionary, its size, and the payload bytes of a full file.
 SAMPLE_BYTES, DICTIONARY_BYTES, FILE_BYTES = 8 << 20, 64 << 10, 64 << 20
 LEVEL = 3
+#: Tasks that read archives, at most; each then reads several files in turn.
+READ_TASKS = 20_000
 
 
 def with_originals(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html") -> DataFrame:
-    """Page ids with the id of the page they repeat (``refers_to``), null for pages stored whole."""
+    """Id and content of the pages that repeat another one, with the id of that page (``refers_to``)."""
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     large = written(pages.select(F.col(id_col).alias("page_id"), F.sha2(payload, 256).alias("content"), F.octet_length(payload).alias("n"))
                     .filter(F.col("n") >= REVISIT_BYTES), "page_digests")
     originals = written(large.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
                         .filter("copies > 1"), "repeated_pages")
-    return large.join(originals, "content").filter("page_id <> refers_to").select(F.col("page_id").alias("_page"), "refers_to")
+    return large.join(originals, "content").filter("page_id <> refers_to").select(F.col("page_id").alias("_page"), F.col("content").alias("_content"), "refers_to").distinct()
 
 
-def record_urn(page_id: int | None) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def record_urn(page_id: int | None, sha1: str) -> str:
+    """Names the record of a page; pages that share an id have names of their own if their content differs."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{sha1}')}>"
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, sha1: str, refers_to: int | None) -> bytes:
-    """One WARC 1.1 record; a revisit names its original and keeps the payload's digest and length."""
-    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_urn(page_id)),
+    """One WARC 1.1 record that holds an HTTP response; a revisit names its original, keeps the
+    payload's digest and length, and has the HTTP header only."""
+    headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_urn(page_id, sha1)),
                ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Target-URI", "".join((url or "").splitlines())),
                ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()),
                ("X-Page-Id", "" if page_id is None else str(page_id)), ("X-Payload-Length", str(len(payload)))]
-    if refers_to is not None:
-        headers += [("WARC-Refers-To", record_urn(refers_to)), ("X-Refers-To-Page-Id", str(refers_to)),
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    if refers_to is None:
+        block += payload
+    else:
+        headers += [("WARC-Refers-To", record_urn(refers_to, sha1)), ("X-Refers-To-Page-Id", str(refers_to)),
                     ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
-        payload = b""
-    headers += [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", str(len(payload)))]
-    return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n").encode() + payload + b"\r\n\r\n"
+    headers += [("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
+    return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n").encode() + block + b"\r\n\r\n"
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
+    """Headers and payload of a record.  A stored payload must have the digest that its header names."""
     head, _, rest = data.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[:int(headers["Content-Length"])]
+    payload = rest[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
+    if headers["WARC-Type"] == "response" and payload_digest(headers) != hashlib.sha1(payload).hexdigest():
+        raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
+    return headers, payload
+
+
+def payload_digest(headers: dict[str, str]) -> str:
+    """SHA-1 of a record's payload in lower-case hex."""
+    return base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
 
 
 def dictionary_of(records: list[bytes]) -> bytes:
@@ -134,10 +150,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             yield flush()
 
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    originals = with_originals(pages, id_col, payload_col).distinct()
-    rows = rows.join(originals, rows["page_id"] == originals["_page"], "left").drop("_page")
-    return written(rows.mapInArrow(write, "path string, records long"), "archive_files")
+    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"), F.sha2(payload, 256).alias("content"))
+    originals = with_originals(pages, id_col, payload_col)
+    rows = rows.join(originals, (rows["page_id"] == originals["_page"]) & (rows["content"] == originals["_content"]), "left")
+    return written(rows.drop("_page", "_content", "content").mapInArrow(write, "path string, records long"), "archive_files")
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -155,8 +171,8 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
             fs, at = pa.fs.FileSystem.from_uri(path)
             rows, size = [], 0
             for h, payload in read_file(fs, at):
-                digest = base64.b32decode(h["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                rows.append((number(h["X-Page-Id"]), h["WARC-Target-URI"], h["WARC-Type"], digest, int(h["X-Payload-Length"]),
+                length = len(payload) if h["WARC-Type"] == "response" else int(h["X-Payload-Length"])
+                rows.append((number(h["X-Page-Id"]), h["WARC-Target-URI"], h["WARC-Type"], payload_digest(h), length,
                              number(h.get("X-Refers-To-Page-Id")), payload if payloads else None))
                 size += len(payload)
                 if size > 8 << 20 or len(rows) >= 5000:
@@ -165,7 +181,8 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
             if rows:
                 yield out(rows)
 
-    return files.select("path").repartition("path").mapInArrow(read, schema)
+    tasks = max(1, min(files.count(), READ_TASKS))  # a number keeps Spark from merging the short list into one task
+    return files.select("path").repartitionByRange(tasks, "path").mapInArrow(read, schema)
 
 
 def archive_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -152,6 +152,24 @@ def test_mixing(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_takes_whole_documents_near_each_target(docs, rows):
+    sizes, plan = mixing.plan_mix(docs)
+    taken = collections.Counter()
+    for r in sizes.join(plan, sizes["source"].eqNullSafe(plan["_source"])).withColumn("times", mixing.repetitions(F.col("place"))).collect():
+        assert 0 <= r.times <= 2
+        taken[r.source] += r.times * r.size
+    words = collections.Counter()
+    for r in docs.collect():
+        words[r.source] += len(WORD.findall(r.text or ""))
+    longest = max(len(WORD.findall(t)) for _, t in rows)
+    for r in plan.collect():
+        assert r.source_size == words[r._source] and r.target <= 2 * r.source_size and abs(taken[r._source] - r.target) <= longest / 2
+    mixed = collections.Counter()
+    for r in mixing.mix(docs).collect():
+        mixed[r.source] += len(WORD.findall(r.text or ""))
+    assert mixed == taken
+
+
 def test_water_fill_reshares_what_a_full_source_leaves(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.water_fill(sources, 1.5, 2, (3, 1, 2)).collect()}
@@ -175,6 +193,19 @@ def test_token_files(spark, docs, rows, scratch):
     assert [r.doc_id for r in got[1:]] == sorted(r.doc_id for r in got[1:])
 
 
+def test_word_scores_equal_plain_counts(spark, docs, rows):
+    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
+    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t)
+    tokens = [(i, [*WORD.findall(lower(t)), "\n"]) for i, t in rows]
+    counts = collections.Counter(w for i, ws in tokens if not held(i) for w in ws)
+    total, distinct = sum(counts.values()), len(counts)
+    want = sorted((str(i), held(i), len(ws), sum(counts[w] > 0 for w in ws), total, round(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in ws), 6)) for i, ws in tokens)
+    got = partial_matching.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).collect()
+    assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
+    assert all(r.score < 0 for r in got)
+    assert partial_matching.score_documents(docs.limit(0), F.lit(False)).count() == 0
+
+
 def test_language_model_is_a_distribution_and_learns(docs, rows):
     got = partial_matching.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).collect()
     assert len(got) == len(rows)
@@ -207,6 +238,29 @@ def test_few_trusted_documents_still_reject_noise(spark, docs):
     assert got == {**{3 * i: True for i in range(12)}, 9999: False}
 
 
+def test_only_long_trusted_documents_still_reject_noise(spark, docs):
+    prose = [r.text for r in docs.filter("length(text) > 60 and text like '% %' and text not like '%ab ab%'").select("text").distinct().collect()]
+    long = [(i, " ".join(random.Random(i).sample(prose, len(prose)) * 12), "en", "s", 0, "x", "x") for i in range(12)]  # made up for the test
+    assert min(len(r[1].encode()) for r in long) > 64 << 10
+    noise = [(99, "@@## %%^^ " * 30, "en", "s1", 0, "no", "x")]
+    got = {r._id: r.kept for r in trusted_perplexity.judge(spark.createDataFrame(long + noise, SCHEMA), spark.range(12).select(F.col("id").alias("doc_id"))).collect()}
+    assert got == {**dict.fromkeys(range(12), True), 99: False}
+
+
+def test_archives_of_pages_with_repeated_ids(spark, scratch):
+    a, b = "<p>a</p>" * 200, "<p>b</p>" * 200
+    pages = [(1, "u", a), (1, "v", b), (2, "w", a), (None, "x", b), (5, "y", "<i>" * 900)]
+    schema = "page_id long, url string, html string"
+    files = warc_archive.write_archives(spark.createDataFrame(pages, schema).repartition(5), f"file://{scratch}/archives")
+    read = warc_archive.read_archives(files)
+    assert files.count() > 1 and read.select(F.spark_partition_id()).distinct().count() > 1
+    got = collections.Counter((r.page_id, r.url, r.record_type, r.refers_to, r.payload_digest) for r in read.collect())
+    sha = lambda t: hashlib.sha1(t.encode()).hexdigest()
+    assert got == collections.Counter([(1, "u", "revisit", 2, sha(a)), (1, "v", "response", None, sha(b)), (2, "w", "response", None, sha(a)),
+                                       (None, "x", "response", None, sha(b)), (5, "y", "response", None, sha("<i>" * 900))])
+    assert warc_archive.read_archives(warc_archive.write_archives(spark.createDataFrame([], schema), f"file://{scratch}/none")).count() == 0
+
+
 def test_archives(spark, scratch):
     html = "<p>é</p>" * 200
     pages = [(1, "http://a", html, "x"), (7, None, html, "x"), (3, "http://b", html, "x"), (4, "u", "short", "x"), (5, "u", "short", "x"), (6, "u\r\nX: y", None, "x")]
