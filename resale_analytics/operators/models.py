@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRICE_FEATURES = ["type", "condition", "brand", "size", "season"]
+# Features that the values of these columns are hashed to.
+TRAITS = 1 << 10
 # Category value standing for a missing or empty attribute.
 MISSING = "(none)"
 # One row in this many is held out for evaluation.
@@ -26,14 +28,12 @@ def holdout_flag(key: Column) -> Column:
 
 
 def resale_price_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PRICE_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PRICE_FEATURES],
-                            outputCols=[f"{c}_oh" for c in PRICE_FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in PRICE_FEATURES] + ["price_origin"],
-                                outputCol="features", handleInvalid="keep")
+    # Hashing needs no list of all brands and sizes, which would have to fit the driver.
+    hasher = FeatureHasher(inputCols=PRICE_FEATURES, outputCol="traits", numFeatures=TRAITS)
+    assembler = VectorAssembler(inputCols=["traits", "price_origin"], outputCol="features", handleInvalid="keep")
     model = GBTRegressor(featuresCol="features", labelCol="price_resale", predictionCol="predicted_resale",
                          maxIter=40, maxDepth=4, seed=7)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def resale_price_model(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
