@@ -3,8 +3,10 @@
 Each document gets one short MinHash sequence per tree.  Two documents become candidates when
 they share a prefix of their sequence in some tree.  The prefix is the longest one that finds
 pairs at the similarity threshold with the target recall; all longer matches are among its own.
-Candidate groups are then compared exactly.  Equal texts are compared once, large groups are
-compared block by block, and each comparison returns a row per document, not per pair.
+Documents that share boilerplate share prefixes too, so candidates are first compared by their
+whole sequences, and only those that agree often enough form a group.  The texts of each group
+are then compared exactly.  Equal texts are compared once, large groups are compared block by
+block, and each comparison returns a row per document, not per pair.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ from resale_analytics.llm.text_arrays import find_words, powers, scrambled, stre
 WORDS, THRESHOLD = 5, 0.8
 #: Trees of the forest, the longest prefix, and the recall wanted for a pair at the threshold.
 TREES, DEPTH, RECALL = 16, 8, 0.999
+#: Minima that two documents must have in common to be in one group: five standard deviations
+#: below what a pair at the threshold has, which one such pair in some hundred thousand misses.
+AGREEING = int(TREES * DEPTH * THRESHOLD - 5 * (TREES * DEPTH * THRESHOLD * (1 - THRESHOLD)) ** 0.5)
+#: Most sketches on each side of a comparison, and the bytes compared at a time.
+SKETCH_ROWS, SKETCH_BYTES = 1000, 16 << 20
 #: Most documents and bytes of text in a block of a large group.
 BLOCK_ROWS, BLOCK_BYTES = 2000, 8 << 20
 #: Numbers in a slice of the comparison matrix.
@@ -62,7 +69,10 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Row key, text size, two hashes of the words, and one prefix hash per tree (none without words)."""
+    """Row key, text size, two hashes of the words, one prefix hash per tree (none without words), and a sketch.
+
+    The sketch holds one byte for each minimum of the full sequences.
+    """
     length = prefix_length()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,18 +82,91 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 hashes, starts, whole = shingles(rows.column(2))
                 full = starts[1:] > starts[:-1]
                 keys = np.zeros((TREES, int(full.sum())), np.uint64)
+                sketch = np.zeros((len(full), TREES * DEPTH), np.uint8)
                 if full.any():
                     for tree in range(TREES):
-                        for level in range(length):
+                        for level in range(DEPTH):
                             least = np.minimum.reduceat(hashes * factors[tree * DEPTH + level], starts[:-1][full])
-                            keys[tree] = scrambled(keys[tree] * np.uint64(31) + least + np.uint64(tree + 1))
+                            sketch[full, tree * DEPTH + level] = scrambled(least) >> np.uint64(56)
+                            if level < length:
+                                keys[tree] = scrambled(keys[tree] * np.uint64(31) + least + np.uint64(tree + 1))
                 ends = np.concatenate([[0], np.cumsum(full * TREES)]).astype(np.int32)
                 keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.T.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(np.diff(text_bytes(rows.column(2))[1])),
-                                                  *(pa.array(w.view(np.int64)) for w in whole), keys], names=["_id", "_text", "size", "words_a", "words_b", "keys"])
+                                                  *(pa.array(w.view(np.int64)) for w in whole), keys, pa.array(map(bytes, sketch), pa.binary())],
+                                                 names=["_id", "_text", "size", "words_a", "words_b", "keys", "sketch"])
 
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text")).withColumn("_id", F.col("_id").cast("long"))
-    return rows.mapInArrow(sign, "_id long, _text long, size long, words_a long, words_b long, keys array<long>")
+    return rows.mapInArrow(sign, "_id long, _text long, size long, words_a long, words_b long, keys array<long>, sketch binary")
+
+
+def sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+
+
+def agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes of the sketches in the last dimension are equal."""
+    eights = (a == b).view(np.uint64).sum(axis=-1, dtype=np.uint64)  # eight sums, one in each byte
+    return eights[..., None].view(np.uint8).sum(axis=-1, dtype=np.int64)
+
+
+def alike_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``(a, b)`` whose sketches agree often enough."""
+    for batch in batches:
+        enough = agreeing(sketches(batch["sketch_a"]), sketches(batch["sketch_b"])) >= AGREEING
+        yield batch.select(["a", "b"]).filter(pa.array(enough))
+
+
+def meet(table: pa.Table) -> pa.Table:
+    """Ties groups that have alike members, from tiles of the documents that share a prefix.
+
+    Each tile sets some of these documents against some of those outside the prefix's main group.
+    """
+    table = table.combine_chunks().sort_by([(c, "ascending") for c in ("key", "tile", "other_tile", "other")])
+    tile = np.stack([table[c].to_numpy() for c in ("key", "tile", "other_tile")])
+    other, group, sketch = table["other"].to_numpy(), table["group"].to_numpy(), sketches(table["sketch"])
+    ties = [np.zeros((2, 0), np.int64)]
+    bounds = np.flatnonzero(np.r_[True, (tile[:, 1:] != tile[:, :-1]).any(axis=0), True]) if len(group) else []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        middle = a + int(np.searchsorted(other[a:b], 1))
+        links, step = np.zeros((b - a, b - a), bool), max(1, SKETCH_BYTES // (TREES * DEPTH * max(1, middle - a)))
+        for at in range(middle, b, step):
+            links[:middle - a, at - a:at - a + step] = agreeing(sketch[a:middle, None], sketch[None, at:min(b, at + step)]) >= AGREEING
+        if (links & (group[a:b, None] != group[None, a:b])).any():
+            pairs = np.stack([group[a:b], group[a:b][reached(links | links.T)]])
+            ties.append(np.unique(pairs[:, pairs[0] != pairs[1]], axis=1))
+    found = np.concatenate(ties, axis=1)
+    return pa.table({"a": found[0], "b": found[1]})
+
+
+def alike_groups(texts: DataFrame) -> DataFrame:
+    """``(node, component)`` for the texts ``(node, keys, sketch)`` that are alike, directly or over others.
+
+    Of the texts that share a prefix, each is compared with the first one; that settles large
+    groups of copies with one comparison a text.  Where a prefix still holds more than one group,
+    the texts outside its largest group are compared with all of them.
+    """
+    prefixes = written(texts.select("node", F.explode("keys").alias("key")), "prefixes")
+    shared = written(prefixes.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1").select("key", "b"), "shared_prefixes")
+    prefixes = written(prefixes.join(shared, "key"), "candidates_by_prefix")
+    first = prefixes.filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    for side in ("a", "b"):
+        first = first.join(texts.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")).hint("merge"), side)
+    groups = connected_components(first.select("a", "b", "sketch_a", "sketch_b").mapInArrow(alike_pairs, "a long, b long"))
+
+    placed = written(prefixes.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group")), "grouped_prefixes")
+    mixed = (placed.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("all"), (F.sum("n") - F.max("n")).alias("others")).filter("others > 0"))
+    tiles, other_tiles = (F.ceil(F.col(c) / SKETCH_ROWS).cast("int") for c in ("all", "others"))
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    placed = placed.join(mixed, "key")
+    sides = written(placed.select("key", "node", "group", F.lit(0).alias("other"), own(tiles).alias("tile"), each(other_tiles).alias("other_tile"))
+                    .union(placed.filter("group <> main").select("key", "node", "group", F.lit(1), each(tiles), own(other_tiles))), "sketch_tiles")
+    packs = 1 + sides.count() * TREES * DEPTH // BLOCK_BYTES
+    ties = (sides.join(texts.select("node", "sketch").hint("merge"), "node").drop("node")
+            .withColumn("pack", F.pmod(F.xxhash64("key", "tile", "other_tile"), F.lit(packs))).groupBy("pack").applyInArrow(meet, "a long, b long"))
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(ties))
 
 
 def similar(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -152,9 +235,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wordy = rows.filter(F.size("keys") > 0)
     texts = written(wordy.groupBy("words_a", "words_b").agg(F.min("node").alias("node"), F.count("*").alias("copies")), "distinct_word_texts")
     single = wordy.join(texts.select("node", "copies"), "node")
-    prefixes = written(single.select("node", F.explode("keys").alias("key")), "prefixes")
-    shared = prefixes.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).filter("n > 1").select("key", "b")
-    groups = connected_components(prefixes.join(written(shared, "shared_prefixes"), "key").select(F.col("node").alias("a"), "b"))
+    groups = alike_groups(single)
 
     members = written(single.join(groups, "node").select("node", "component", "copies", "size", "_id", "_text"), "candidates")
     blocks = members.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))

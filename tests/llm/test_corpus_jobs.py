@@ -76,6 +76,32 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_boilerplate_forms_no_groups(spark, monkeypatch):
+    rng = random.Random(7)  # texts made up for the test
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    common = [word() for _ in range(60)]
+    texts = [" ".join(common + [word() for _ in range(80)]) for _ in range(1500)]
+    copies = [t.rsplit(" ", 3)[0] + " other words here" for t in texts[:20]]
+    rows = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string").repartition(4)
+    signed = near_duplicates.written(near_duplicates.signatures(rows, "doc_id", "text").withColumn("node", F.col("_id")), "signatures")
+    assert signed.select(F.explode("keys").alias("key")).groupBy("key").count().filter("count > 10").count() > 0
+    for most in (near_duplicates.SKETCH_ROWS, 7):
+        monkeypatch.setattr(near_duplicates, "SKETCH_ROWS", most)
+        got = {r.node: r.component for r in near_duplicates.alike_groups(signed).collect()}
+        assert {i: c for i, c in got.items() if i != c} == {1500 + i: i for i in range(20)}
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    rng = random.Random(8)  # texts made up for the test
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    pairs = []
+    for i in range(800):
+        words = [word() for _ in range(94)]  # 90 windows, 80 of them shared with the other text: 80 / 100
+        pairs += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:84] + [word() for _ in range(10)]))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(pairs, "doc_id long, text string"))
+    assert got.filter("n_links = 1 and class_id = doc_id - doc_id % 2").count() >= 0.995 * len(pairs)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(edges).collect()}
