@@ -17,15 +17,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new shared folder and read back.
+def written(df: DataFrame, job: str, **options: str | int) -> DataFrame:
+    """``df`` written to a new shared folder, with these options of the writer, and read back.
 
     Later steps start from the files, so a lost executor costs no recomputation, values that
     depend on the partitioning stay as they are, and joins see the true size of the table.
     """
     spark = df.sparkSession
     folder = fresh_output_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(folder)
+    df.write.options(compression="zstd", **options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -9,6 +9,7 @@ counts up.  Pairs are spread over shards by the second token, so one shard knows
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -32,9 +33,13 @@ BYTE_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text in a block, and documents split at once.
-BLOCK_BYTES, SLICE_ROWS = 8 << 20, 200
+BLOCK_BYTES, SLICE_ROWS = 4 << 20, 200
+#: Blocks in a file.  Writers and readers hold many rows at once, and a block's row takes several megabytes.
+FILE_BLOCKS = 8
+#: Blocks that a task of the second pass gets on average, however large the corpus is.
+TASK_BLOCKS = 2
 #: Chunks and their characters that a task remembers; it starts a new table beyond either.
-TABLE_CHUNKS, TABLE_CHARACTERS = 500_000, 32 << 20
+TABLE_CHUNKS, TABLE_CHARACTERS = 250_000, 16 << 20
 #: New chunks aligned in one go.
 CHUNKS_A_CALL = 2000
 #: Shards of the pairs.  With two vocabularies of 50,000 a shard holds ten million pairs at the very most.
@@ -140,6 +145,12 @@ class Vocabularies:
         return [text[i:j] for i, j in zip(at, at[1:])]
 
 
+@functools.cache
+def vocabularies(byte_file: str, piece_file: str) -> Vocabularies:
+    """Loaded once in each Python process, whose tasks share it."""
+    return Vocabularies(byte_file, piece_file)
+
+
 class ChunkTable:
     """Token ids and groups of every distinct chunk; a chunk that either side can't give back has none."""
 
@@ -288,7 +299,7 @@ def add_up(vectors: pa.Table) -> pa.Table:
 
 
 def look_up(blocks: pa.Table, shard: pa.Table) -> pa.Table:
-    """For each block the corpus-wide count of its pairs, and whether the second token has none more frequent."""
+    """For each block the corpus-wide count of its pairs, in their order, and whether the second token has none more frequent."""
     known, totals = (np.frombuffer(shard[c][0].as_py(), np.int64) for c in ("known", "totals"))
     token = (known & 0xFFFFFFFF) // SHARDS
     most = np.zeros(int(token.max()) + 1, np.int64)
@@ -296,8 +307,8 @@ def look_up(blocks: pa.Table, shard: pa.Table) -> pa.Table:
     lists = blocks["pairs"].combine_chunks()
     pairs, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]
     at = places(pairs, shard)
-    found = {"pairs": pairs, "totals": totals[at], "best": totals[at] == most[token[at]]}
-    return pa.table({"block": blocks["block"], **{c: pa.array([x.tobytes() for x in np.split(v, ends)], pa.binary()) for c, v in found.items()}})
+    found = {"totals": totals[at], "best": totals[at] == most[token[at]]}
+    return pa.table({"block": blocks["block"], "shard": blocks["shard"], **{c: pa.array([x.tobytes() for x in np.split(v, ends)], pa.binary()) for c, v in found.items()}})
 
 
 def with_shards(blocks: DataFrame, shards: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -323,7 +334,7 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str, id_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, block, number = ChunkTable(Vocabularies(byte_file, piece_file)), Block(), TaskContext.get().partitionId() << 32
+        table, block, number = ChunkTable(vocabularies(byte_file, piece_file)), Block(), TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in (batch.slice(i, SLICE_ROWS) for i in range(0, batch.num_rows, SLICE_ROWS)):
                 block.add(table, *(c.to_pylist() for c in rows.columns))
@@ -350,30 +361,29 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     numbers are 0 and the digest is empty.  Each row gives one row; ids may repeat or be null.
     """
     sizes = Vocabularies(byte_file, piece_file).token_sizes
-    blocks = written(aligned_blocks(docs, byte_file, piece_file, id_col, text_col), "aligned_blocks")
-    teams = -(-blocks.count() // TEAM) or 1
+    blocks = written(aligned_blocks(docs, byte_file, piece_file, id_col, text_col), "aligned_blocks", maxRecordsPerFile=FILE_BLOCKS)
+    n_blocks = blocks.count()
+    teams, tasks = (-(-n_blocks // size) or 1 for size in (TEAM, TASK_BLOCKS))
     pairs = blocks.select("block", F.pmod(F.xxhash64("block"), F.lit(teams)).cast("int").alias("team"), F.inline("counted"))
-    found = with_shards(pairs, corpus_counts(pairs, teams), look_up, "block long, pairs binary, totals binary, best binary")
-    found = found.groupBy("block").agg(F.collect_list(F.struct("pairs", "totals", "best")).alias("found"))  # one a shard at most
+    found = with_shards(pairs, corpus_counts(pairs, teams), look_up, "block long, shard int, totals binary, best binary")
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-    def align_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
-                data = {c: unpacked(row[c][0].as_py()) for c in ("sizes", "chunks", "a_ids", "a_sizes", "b_ids", "b_sizes")}
-                links = chunk_links(data["a_ids"], data["b_ids"], data["b_sizes"], sizes)
-                parts = row["found"][0].as_py() or []
-                known, totals, best = (np.frombuffer(b"".join(p[c] for p in parts), t) for c, t in (("pairs", np.int64), ("totals", np.int64), ("best", bool)))
-                order = np.argsort(known)
-                at = order[np.searchsorted(known[order], links.pairs)]
-                per_chunk = np.bincount(links.chunk, minlength=len(data["b_sizes"]))
-                of_chunks = [data["a_sizes"], data["b_sizes"], links.n_groups, per_chunk, sums(best[at], per_chunk), sums(totals[at], per_chunk)]
-                yield pa.RecordBatch.from_arrays([row["ids"].flatten(), *(pa.array(sums(v[data["chunks"]].astype(np.int64), data["sizes"])) for v in of_chunks),
-                                                  row["groups"].flatten()], names=[id_col, *names, "groups_sha256"])
+    def align_again(block: pa.Table, parts: pa.Table) -> pa.Table:
+        data = {c: unpacked(block[c][0].as_py()) for c in ("sizes", "chunks", "a_ids", "a_sizes", "b_ids", "b_sizes")}
+        links = chunk_links(data["a_ids"], data["b_ids"], data["b_sizes"], sizes)
+        parts = parts.sort_by("shard")
+        totals, best = (np.frombuffer(b"".join(parts[c].to_pylist()), t) for c, t in (("totals", np.int64), ("best", bool)))
+        pairs, place = np.unique(links.pairs, return_inverse=True)
+        at = np.argsort(np.argsort(pair_shard(pairs), kind="stable"))[place]  # the block listed its pairs by shard
+        per_chunk = np.bincount(links.chunk, minlength=len(data["b_sizes"]))
+        of_chunks = [data["a_sizes"], data["b_sizes"], links.n_groups, per_chunk, sums(best[at], per_chunk), sums(totals[at], per_chunk)]
+        return pa.Table.from_arrays([block["ids"].combine_chunks().flatten(), *(pa.array(sums(v[data["chunks"]].astype(np.int64), data["sizes"])) for v in of_chunks),
+                                     block["groups"].combine_chunks().flatten()], names=[id_col, *names, "groups_sha256"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (blocks.drop("counted").join(found, "block", "left")
-            .mapInArrow(align_again, f"`{id_col}` {id_type}, {', '.join(f'{n} long' for n in names)}, groups_sha256 string"))
+    own, found = (side.repartition(tasks, "block") for side in (blocks.drop("counted"), found))
+    return (own.groupBy("block").cogroup(found.groupBy("block"))  # one block at a time, however many a task has
+            .applyInArrow(align_again, f"`{id_col}` {id_type}, {', '.join(f'{n} long' for n in names)}, groups_sha256 string"))
 
 
 def alignment_report(spark: SparkSession, base_dir: str) -> DataFrame:

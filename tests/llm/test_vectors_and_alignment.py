@@ -159,6 +159,15 @@ def test_alignment_equals_plain_version(spark, monkeypatch):
     assert collections.Counter(tuple(r) for r in got.collect()) == PlainAlignment().report(rows)
 
 
+def test_tasks_of_the_second_pass_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(token_alignment, "SLICE_ROWS", 1)
+    docs = spark.createDataFrame([(i, f"made up {i} " * 40) for i in range(40)], "doc_id long, text string").coalesce(1)
+    got = token_alignment.align_tokens(docs, BYTE_FILE, PIECE_FILE)
+    assert got.rdd.getNumPartitions() == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert got.count() == 40
+
+
 def test_chunks_align_like_whole_texts():
     plain, table = PlainAlignment(), token_alignment.ChunkTable(token_alignment.Vocabularies(BYTE_FILE, PIECE_FILE))
 
