@@ -273,6 +273,32 @@ def test_only_long_trusted_documents_still_reject_noise(spark, docs):
     assert got == {**dict.fromkeys(range(12), True), 99: False}
 
 
+def test_perplexity_model_learns_from_all_trusted_text_not_set_aside(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(40)) for _ in range(6000)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    got = [r.perplexity for r in trusted_perplexity.judge(docs, docs.select("doc_id")).collect()]
+    assert len(got) == 6000 and sum(p < 10 for p in got) == pytest.approx(4500, abs=2)  # what it learned from is easy to predict
+
+
+def test_perplexity_by_slices_equals_the_whole_model(docs, monkeypatch):
+    monkeypatch.setattr(trusted_perplexity, "PACK_BYTES", 4000)
+    learned = docs.filter("doc_id % 2 = 0").select(F.col("doc_id").alias("id")).distinct()
+    got = sorted((r._id or -1, r.lang or "", r.perplexity) for r in trusted_perplexity.perplexities(docs, learned, "doc_id", "text", "lang").collect())
+
+    def grams_of(text):
+        data = b"\xfe" * 5 + (text or "").encode() + b"\xff"
+        return [int.from_bytes(data[i:i + 6]) for i in range(len(data) - 5)]
+
+    rows = docs.collect()
+    seen = collections.Counter(g for r in rows if r.doc_id is not None and r.doc_id % 2 == 0 for g in grams_of(r.text))
+    keys = np.array(sorted(seen), np.uint64)
+    model = trusted_perplexity.KneserNey(keys, np.array([seen[int(k)] for k in keys]))
+    want = sorted((r.doc_id or -1, r.lang or "", 2 ** model.bits(np.array(grams_of(r.text), np.uint64)).mean()) for r in rows)
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert [g[2] for g in got] == pytest.approx([w[2] for w in want], rel=1e-5)
+
+
 def test_archives_of_pages_with_repeated_ids(spark, scratch):
     a, b = "<p>a</p>" * 200, "<p>b</p>" * 200
     pages = [(1, "u", a), (1, "v", b), (2, "w", a), (None, "x", b), (5, "y", "<i>" * 900)]
