@@ -296,7 +296,7 @@ def test_perplexity_by_slices_equals_the_whole_model(docs, monkeypatch):
     model = trusted_perplexity.KneserNey(keys, np.array([seen[int(k)] for k in keys]))
     want = sorted((r.doc_id or -1, r.lang or "", 2 ** model.bits(np.array(grams_of(r.text), np.uint64)).mean()) for r in rows)
     assert [g[:2] for g in got] == [w[:2] for w in want]
-    assert [g[2] for g in got] == pytest.approx([w[2] for w in want], rel=1e-5)
+    assert [g[2] for g in got] == pytest.approx([w[2] for w in want], rel=1e-12)
 
 
 def test_archives_of_pages_with_repeated_ids(spark, scratch):
