@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from resale_analytics.llm.tables import read_table
+from resale_analytics.llm.tables import read_table, setting
 from resale_analytics.session import fresh_output_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,6 +31,8 @@ END_ID = 1
 TABLE_WORDS = 500_000
 #: Runs of letters that the tokenizer gets at once.
 RUNS_A_CALL = 1000
+#: Texts that a task encodes at once.
+BATCH_ROWS = 500
 #: Text in a file.
 SHARD_BYTES = 64 << 20
 LAYOUT = {
@@ -119,7 +121,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table, start = WordTable(tokenizer_file), 0
         for batch in batches:
-            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for rows in (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS)):
                 ids, text_ends = table.encode(rows.column(1))
                 ids = np.insert(ids, text_ends, end_id)
                 ends = np.concatenate([[0], text_ends + np.arange(1, rows.num_rows + 1)])
@@ -135,7 +137,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, id_col
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, **options) -> None:
-    tokenized(docs, tokenizer_file, **options).write.options(**LAYOUT).parquet(folder)
+    # Spark would hand over 10,000 texts at once, which both it and the Python process hold in memory.
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        tokenized(docs, tokenizer_file, **options).write.options(**LAYOUT).parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -246,6 +246,14 @@ def test_language_model_is_a_distribution_and_learns(docs, rows):
     assert chance.reshape(2, -1).sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_token_files_take_few_texts_at_once(spark, docs, scratch, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(type(docs.write), "parquet", lambda self, path: seen.append(spark.conf.get(name)))
+    token_files.write_tokens(docs, f"{scratch}/tokens", os.path.join(TOKENIZERS, token_files.TOKENIZER_FILE))
+    assert seen == [str(token_files.BATCH_ROWS)] and spark.conf.get(name) == before
+
+
 def test_perplexity_tells_noise_from_prose(spark, docs, empty):
     noise = spark.createDataFrame([(9999, "@@## %%^^ " * 30, "en", "s1", 0, "no", "x")], SCHEMA)
     trusted = docs.filter("n_chars = 0 and length(text) > 50").select("doc_id")
