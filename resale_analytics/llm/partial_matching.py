@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resale_analytics.llm.byte_grams import KeyTable, ORDER, grams, suffix
-from resale_analytics.llm.tables import read_table, written
+from resale_analytics.llm.tables import read_table, setting, written
 from resale_analytics.llm.text_arrays import LOWER, find_words, text_bytes, word_hashes
 
-#: Text in a pack, and in the pieces that a task works on.
-PACK_BYTES, PIECE_BYTES = 32 << 20, 2 << 20
+#: Text in a pack, in the pieces it is stored in, and in the parts of a piece that are split into words and grams at
+#: once: that needs many times the memory of the text.
+PACK_BYTES, PIECE_BYTES, PART_BYTES = 32 << 20, 2 << 20, 256 << 10
 DOCUMENT, WORD, GRAM = 0, 1, 2
 #: Stands for the end of a document among the words.
 END_WORD = 0
@@ -32,10 +33,10 @@ SYMBOLS = 255
 ROWS = "pack long, kind int, key long, n long, body binary"
 
 
-def pieces(ids: pa.Array, texts: pa.Array, flags: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
-    """The rows in groups of about ``PIECE_BYTES`` of text."""
+def pieces(ids: pa.Array, texts: pa.Array, flags: pa.Array, n_bytes: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """The rows in groups of about ``n_bytes`` of text."""
     ends = text_bytes(texts)[1]
-    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + PIECE_BYTES, PIECE_BYTES)).clip(0, len(ids)))
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + n_bytes, n_bytes)).clip(0, len(ids)))
     cuts = np.unique(np.r_[0, cuts, len(ids)])
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield ids.slice(a, b - a), texts.slice(a, b - a), flags.slice(a, b - a)
@@ -65,8 +66,11 @@ def closed(ids: pa.Array, texts: pa.Array, held_out: pa.Array) -> bytes:
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their summed counts."""
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    keys, n = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[firsts], np.add.reduceat(n[order], firsts) if len(firsts) else n
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -84,24 +88,27 @@ def packed(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), number)), pa.array(np.full(len(keys), kind, np.int32)),
                                                pa.array(keys), pa.array(n), body], names=["pack", "kind", "key", "n", "body"])
 
+        def count(texts: pa.Array, train: np.ndarray) -> int:
+            words, word_starts, contexts, gram_starts = tokens(texts)
+            for kind, values, starts in ((WORD, words, word_starts), (GRAM, contexts, gram_starts)):
+                use = np.repeat(train, np.diff(starts))
+                keys, n = np.unique(values[use], return_counts=True)
+                others = np.unique(values[~use])
+                found[kind] += [(keys, n), (others, np.zeros(len(others), np.int64))]
+                if len(found[kind]) >= 16:
+                    found[kind] = [merged(found[kind])]
+            return len(contexts)
+
         def flush() -> Iterator[pa.RecordBatch]:
             for kind, parts in found.items():
                 if parts:
                     yield from rows(kind, *merged(parts))
 
         for batch in batches:
-            for ids, texts, held_out in pieces(*batch.columns):
-                words, word_starts, contexts, gram_starts = tokens(texts)
-                train = ~held_out.to_numpy(zero_copy_only=False)
-                for kind, values, starts in ((WORD, words, word_starts), (GRAM, contexts, gram_starts)):
-                    use = np.repeat(train, np.diff(starts))
-                    keys, n = np.unique(values[use], return_counts=True)
-                    others = np.unique(values[~use])
-                    found[kind] += [(keys, n), (others, np.zeros(len(others), np.int64))]
-                    if len(found[kind]) >= 16:
-                        found[kind] = [merged(found[kind])]
-                yield row_batch(DOCUMENT, np.zeros(1, np.int64), np.array([len(ids)]), pa.array([closed(ids, texts, held_out)], pa.binary()))
-                size += len(contexts)
+            for piece in pieces(*batch.columns, PIECE_BYTES):
+                for _, texts, held_out in pieces(*piece, PART_BYTES):
+                    size += count(texts, ~held_out.to_numpy(zero_copy_only=False))
+                yield row_batch(DOCUMENT, np.zeros(1, np.int64), np.array([len(piece[0])]), pa.array([closed(*piece)], pa.binary()))
                 if size >= PACK_BYTES:
                     yield from flush()
                     number, size, found = number + 1, 0, {WORD: [], GRAM: []}
@@ -171,7 +178,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     # Fewer, larger packs list common words and grams less often.
     packs = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PACK_BYTES)
-    rows = written(packed(docs.coalesce(packs)), "packed_documents")
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * PIECE_BYTES)):
+        rows = written(packed(docs.coalesce(packs)), "packed_documents")
     keys = rows.filter(F.col("kind") != DOCUMENT).select("pack", "kind", "key", "n")
     totals = written(keys.groupBy("kind", "key").agg(F.sum("n").alias("n")), "key_totals")
     size = totals.filter((F.col("kind") == WORD) & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -194,14 +202,14 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         word, gram = ((KeyTable(key[kind == k].view(np.uint64)), value[kind == k]) for k in (WORD, GRAM))
         out = []
         for body in texts["body"]:
-            ids, text, held = pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns
-            words, word_starts, contexts, gram_starts = tokens(text)
-            counts = word[1][word[0].find(words)]
-            out.append(pa.table({
-                "doc_id": ids, "held_out": held, "n_tokens": np.diff(word_starts),
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), word_starts[:-1]), "train_tokens": np.full(len(ids), n_tokens),
-                "base_score": np.add.reduceat(np.log10((counts.astype(float) + 1) / (n_tokens + n_distinct + 1)), word_starts[:-1]),
-                "score": np.add.reduceat(gram[1][gram[0].find(contexts)].astype(float), gram_starts[:-1])}))
+            for ids, text, held in pieces(*pa.ipc.open_stream(body.as_buffer()).read_next_batch().columns, PART_BYTES):
+                words, word_starts, contexts, gram_starts = tokens(text)
+                counts = word[1][word[0].find(words)]
+                out.append(pa.table({
+                    "doc_id": ids, "held_out": held, "n_tokens": np.diff(word_starts),
+                    "n_known": np.add.reduceat((counts > 0).astype(np.int64), word_starts[:-1]), "train_tokens": np.full(len(ids), n_tokens),
+                    "base_score": np.add.reduceat(np.log10((counts.astype(float) + 1) / (n_tokens + n_distinct + 1)), word_starts[:-1]),
+                    "score": np.add.reduceat(gram[1][gram[0].find(contexts)].astype(float), gram_starts[:-1])}))
         return pa.concat_tables(out)
 
     looked = keys.drop("n").join(values, ["kind", "key"]).select("pack", "kind", "key", "value")

@@ -5,9 +5,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
+import types
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +249,29 @@ def test_language_model_is_a_distribution_and_learns(docs, rows):
     assert chance.reshape(2, -1).sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_language_model_packs_documents_in_little_memory(monkeypatch):
+    words = ["".join(random.Random(i).choices("abcdefgh", k=7)) for i in range(100)]
+    texts = [" ".join(random.Random(i).choices(words, k=500)) for i in range(1000)]  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts), pa.array([i % 7 == 2 for i in range(1000)])], names=["id", "text", "held_out"])
+    monkeypatch.setattr(partial_matching, "TaskContext", types.SimpleNamespace(get=lambda: types.SimpleNamespace(partitionId=lambda: 0)))
+    pack = partial_matching.packed(types.SimpleNamespace(mapInArrow=lambda function, schema: function))
+    tracemalloc.start()
+    try:
+        rows = sum(b["n"].to_numpy()[0] for b in pack(iter([batch])) if b["kind"][0].as_py() == partial_matching.DOCUMENT)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1000 and peak < 50 << 20
+
+
+def test_language_model_gets_few_bytes_at_once(spark, docs, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before, write = spark.conf.get(name), partial_matching.written
+    monkeypatch.setattr(partial_matching, "written", lambda df, job: seen.append((job, spark.conf.get(name))) or write(df, job))
+    partial_matching.score_documents(docs, F.lit(False))
+    assert int(dict(seen)["packed_documents"]) <= 4 << 20 and spark.conf.get(name) == before
+
+
 def test_token_files_take_few_texts_at_once(spark, docs, scratch, monkeypatch):
     name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
     before = spark.conf.get(name)
